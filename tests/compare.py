@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "source_status",
@@ -17,12 +16,14 @@ TABLES = [
 ]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
 def _norm(v):
@@ -31,39 +32,22 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if pd.isna(v):
-            return None
-        v = v.to_pydatetime()
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dt.date):
         return v
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        seq = v.tolist() if hasattr(v, "tolist") else v
-        return tuple(_norm(x) for x in seq)
-    if v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return v
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return out
-
-
 def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
@@ -80,9 +64,8 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 def assert_same(df, tables_dir: str, sql: str, float_tol: float = 1e-6) -> int:
     """Spark DataFrame and DuckDB query hold the same multiset of rows."""
     cols, got = spark_rows(df)
-    ref = duck(tables_dir, sql)
-    assert list(ref.columns) == cols, (list(ref.columns), cols)
-    want = rows_of(ref, cols)
+    ref_cols, want = duck(tables_dir, sql)
+    assert ref_cols == cols, (ref_cols, cols)
     got_sorted = sorted(got, key=_key)
     want_sorted = sorted(want, key=_key)
     assert len(got_sorted) == len(want_sorted), (len(got_sorted), len(want_sorted))
