@@ -43,6 +43,20 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def guarded(df: DataFrame, table: str, message: str) -> DataFrame:
+    """Wrap each required column so that writing a null in it fails the job.
+
+    The check sits in the written values themselves, so the optimizer cannot
+    prune it away, and it runs inside the write task, in the same pass.
+    """
+    for name in required_columns(table):
+        df = df.withColumn(
+            name,
+            F.when(F.col(name).isNull(), F.raise_error(F.lit(message))).otherwise(F.col(name)),
+        )
+    return df
+
+
 def null_required(table: str):
     """Predicate true for rows with a null in a required column of ``table``."""
     cond = F.lit(False)
@@ -90,14 +104,8 @@ class ControlStore:
         refused batch leaves no file behind.
         """
         schema = CONTROL_SCHEMAS[table]
-        batch = align_to(rows, schema)
-        batch = batch.withColumn(
-            "_ok",
-            F.when(
-                null_required(table),
-                F.raise_error(F.lit(f"batch refused: null in a required column of {table}")),
-            ),
-        ).drop("_ok")
+        message = f"batch refused: null in a required column of {table}"
+        batch = guarded(align_to(rows, schema), table, message)
         try:
             batch.write.mode("append").parquet(self.path(table))
         except Exception as exc:  # surfaces as a JVM error from the aborted job
@@ -114,13 +122,8 @@ class ControlStore:
         """
         schema = CONTROL_SCHEMAS[table]
         stage = f"{staging_root.rstrip('/')}/stage-{table}-{uuid.uuid4().hex}"
-        batch = align_to(rows, schema).withColumn(
-            "_ok",
-            F.when(
-                null_required(table),
-                F.raise_error(F.lit(f"batch refused: null in a required column of {table}")),
-            ),
-        ).drop("_ok")
+        message = f"batch refused: null in a required column of {table}"
+        batch = guarded(align_to(rows, schema), table, message)
         try:
             batch.write.parquet(stage)
         except Exception as exc:
