@@ -70,9 +70,18 @@ CONTROL_SCHEMAS = {
 }
 
 
+# Tables the loader derives and keeps next to the control tables.
+EXTRA_SCHEMAS = {
+    "source_status_snapshot": STATUS_SCHEMA,
+}
+
+
 def required_columns(table: str) -> list[str]:
-    """Columns of a control table that must never hold null."""
-    return [f.name for f in CONTROL_SCHEMAS[table].fields if not f.nullable]
+    """Columns of a stored table that must never hold null."""
+    schema = CONTROL_SCHEMAS.get(table, EXTRA_SCHEMAS.get(table))
+    if schema is None:
+        return []
+    return [f.name for f in schema.fields if not f.nullable]
 
 
 # Status values written by the loader and recognised by the gate.

@@ -1,6 +1,7 @@
 """Reading and writing the control tables."""
 
 from loadgate.sources.tables import (
+    CatalogStore,
     ControlStore,
     GuardError,
     align_to,
@@ -8,4 +9,4 @@ from loadgate.sources.tables import (
     read_table,
 )
 
-__all__ = ["ControlStore", "GuardError", "align_to", "null_required", "read_table"]
+__all__ = ["CatalogStore", "ControlStore", "GuardError", "align_to", "null_required", "read_table"]

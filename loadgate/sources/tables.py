@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadgate.schemas import CONTROL_SCHEMAS, required_columns
+from loadgate.schemas import CONTROL_SCHEMAS, EXTRA_SCHEMAS, required_columns
 
 
 class GuardError(RuntimeError):
@@ -65,13 +65,24 @@ def null_required(table: str):
     return cond
 
 
+def _schema_of(table: str) -> T.StructType:
+    return CONTROL_SCHEMAS.get(table, EXTRA_SCHEMAS.get(table))
+
+
 class ControlStore:
-    """The control tables of one deployment, kept as Parquet under ``root``."""
+    """The control tables of one deployment, kept as Parquet under ``root``.
+
+    One folder per table.  Besides the control tables the store holds the
+    rows refused by writers (``refused_<table>``), built targets
+    (``targets/<name>``), snapshots, and a staging area for replacements.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    # -- storage primitives -------------------------------------------------
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -81,6 +92,25 @@ class ControlStore:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def _create_empty(self, table: str, schema: T.StructType) -> None:
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
+
+    def _read_raw(self, table: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(_nullable(schema)).parquet(self.path(table))
+
+    def _append_raw(self, df: DataFrame, table: str) -> None:
+        df.write.mode("append").parquet(self.path(table))
+
+    def _stage(self, df: DataFrame, table: str) -> DataFrame:
+        stage = f"{self.root}/_staging/{_safe(table)}-{uuid.uuid4().hex}"
+        df.write.parquet(stage)
+        return self.spark.read.parquet(stage)
+
+    def _overwrite_raw(self, staged: DataFrame, table: str) -> None:
+        staged.write.mode("overwrite").parquet(self.path(table))
+
+    # -- operations shared by every store -----------------------------------
+
     def create(self, reset: bool = False) -> None:
         """Create every control table that does not exist yet.
 
@@ -89,13 +119,10 @@ class ControlStore:
         """
         for table, schema in CONTROL_SCHEMAS.items():
             if reset or not self.exists(table):
-                empty = self.spark.createDataFrame([], schema)
-                empty.write.mode("overwrite").parquet(self.path(table))
+                self._create_empty(table, schema)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(_nullable(CONTROL_SCHEMAS[table])).parquet(
-            self.path(table)
-        )
+        return self._read_raw(table, _schema_of(table))
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Append rows matched by name; the whole batch fails on a null key.
@@ -103,35 +130,125 @@ class ControlStore:
         The guard runs inside the write, so the rows are read once and a
         refused batch leaves no file behind.
         """
-        schema = CONTROL_SCHEMAS[table]
         message = f"batch refused: null in a required column of {table}"
-        batch = guarded(align_to(rows, schema), table, message)
+        batch = guarded(align_to(rows, _schema_of(table)), table, message)
         try:
-            batch.write.mode("append").parquet(self.path(table))
+            self._append_raw(batch, table)
         except Exception as exc:  # surfaces as a JVM error from the aborted job
             if "batch refused" in str(exc):
-                raise GuardError(f"batch refused: null in a required column of {table}") from exc
+                raise GuardError(message) from exc
             raise
 
-    def replace(self, rows: DataFrame, table: str, staging_root: str) -> None:
+    def replace(self, rows: DataFrame, table: str) -> None:
         """Replace the table's rows, after staging and checking the new ones.
 
-        The new rows are written to a fresh folder under ``staging_root``
-        first; a refused batch stops there and the table keeps its rows.  The
-        overwrite then reads the staged copy, never the table it replaces.
+        The new rows are written to a staging copy first; a refused batch
+        stops there and the table keeps its rows.  The overwrite then reads
+        the staged copy, never the table it replaces.
         """
-        schema = CONTROL_SCHEMAS[table]
-        stage = f"{staging_root.rstrip('/')}/stage-{table}-{uuid.uuid4().hex}"
         message = f"batch refused: null in a required column of {table}"
-        batch = guarded(align_to(rows, schema), table, message)
+        batch = guarded(align_to(rows, _schema_of(table)), table, message)
         try:
-            batch.write.parquet(stage)
+            staged = self._stage(batch, table)
         except Exception as exc:
             if "batch refused" in str(exc):
-                raise GuardError(f"batch refused: null in a required column of {table}") from exc
+                raise GuardError(message) from exc
             raise
-        staged = self.spark.read.schema(_nullable(schema)).parquet(stage)
-        staged.write.mode("overwrite").parquet(self.path(table))
+        self._overwrite_raw(staged, table)
+
+    def set_aside(self, rows: DataFrame, table: str) -> None:
+        """Keep refused rows of ``table``, tagged with it, for inspection."""
+        self._append_raw(rows.withColumn("refused_from", F.lit(table)), f"refused_{table}")
+
+    def read_refused(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(f"refused_{table}"))
+
+    def build_target(self, name: str, result: DataFrame) -> None:
+        """Replace a built target's rows once its new rows are fully written."""
+        self._overwrite_raw(self._stage(result, f"targets/{name}"), f"targets/{name}")
+
+    def read_target(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(f"targets/{name}"))
+
+
+class CatalogStore(ControlStore):
+    """The control tables as Parquet tables of a catalog database.
+
+    ``create`` runs ``CREATE DATABASE/TABLE IF NOT EXISTS ... USING parquet``
+    (``reset`` drops and recreates them); appends go through ``insertInto``
+    after the rows are aligned by name, because ``insertInto`` matches by
+    position; replacements stage into a work table this store creates and
+    drops itself.  Built targets are catalog tables named by the target.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+        self.spark = spark
+        self.database = database
+        self.root = database
+        self.location = location
+
+    def _ensure_database(self) -> None:
+        where = f" LOCATION '{self.location}'" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
+
+    def path(self, table: str) -> str:
+        return f"`{self.database}`.`{_safe(table)}`"
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{_safe(table)}")
+
+    def _create_empty(self, table: str, schema: T.StructType) -> None:
+        self._ensure_database()
+        cols = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}"
+            for f in schema.fields
+        )
+        if self.exists(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.path(table)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.path(table)} ({cols}) USING parquet")
+
+    def _read_raw(self, table: str, schema: T.StructType) -> DataFrame:
+        return self.spark.table(self.path(table))
+
+    def _append_raw(self, df: DataFrame, table: str) -> None:
+        if self.exists(table):
+            target = self.spark.table(self.path(table)).schema
+            df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.insertInto(
+                self.path(table), overwrite=False
+            )
+        else:
+            self._ensure_database()
+            df.write.format("parquet").saveAsTable(self.path(table))
+
+    def _stage(self, df: DataFrame, table: str) -> DataFrame:
+        self._ensure_database()
+        work = f"`{self.database}`.`_stage_{uuid.uuid4().hex}`"
+        df.write.format("parquet").saveAsTable(work)
+        self._work_tables = getattr(self, "_work_tables", []) + [work]
+        return self.spark.table(work)
+
+    def _overwrite_raw(self, staged: DataFrame, table: str) -> None:
+        if self.exists(table):
+            target = self.spark.table(self.path(table)).schema
+            staged.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.insertInto(
+                self.path(table), overwrite=True
+            )
+        else:
+            staged.write.format("parquet").saveAsTable(self.path(table))
+        for work in getattr(self, "_work_tables", []):
+            self.spark.sql(f"DROP TABLE IF EXISTS {work}")
+        self._work_tables = []
+
+    def read_refused(self, table: str) -> DataFrame:
+        return self.spark.table(self.path(f"refused_{table}"))
+
+    def read_target(self, name: str) -> DataFrame:
+        return self.spark.table(self.path(f"targets/{name}"))
+
+
+def _safe(table: str) -> str:
+    """A storage-safe name for a table or target name."""
+    return "".join(ch if ch.isalnum() or ch in "_-" else "_" for ch in table)
 
 
 def _nullable(schema: T.StructType) -> T.StructType:

@@ -31,7 +31,7 @@ def test_register_sets_aside_rows_without_required_values(spark, scratch):
     report = loading.register_control_rows(store, {"target_config": rows}).first()
     assert (report["rows_read"], report["rows_written"], report["rows_refused"]) == (3, 1, 2)
     assert store.read("target_config").count() == 1
-    assert spark.read.parquet(store.path("refused_target_config")).count() == 2
+    assert store.read_refused("target_config").count() == 2
 
 
 def test_replace_and_append(spark, scratch):
@@ -78,7 +78,7 @@ def test_load_run_seed(spark, scratch):
     assert log["s2"]["load_status"] == "Failed" and log["s3"]["load_status"] == "Failed"
     for r in log.values():
         assert r["start_time"] <= r["end_time"] <= r["last_updated"]
-    assert spark.read.parquet(store.path("targets/s1")).count() == 3
+    assert store.read_target("s1").count() == 3
     # A rerun plans and loads again and appends a full new set.
     loading.load_targets(spark, store, {"/jobs/build_s1": build_s1}, raise_on_failure=False)
     assert store.read("target_status").count() == 6
@@ -155,3 +155,22 @@ def test_resume_loads_only_pending(spark, scratch):
     again = loading.pending_requests(store, 10)
     assert again.count() == 0
     assert store.read("target_status").where(F.col("table_name") == "s1").count() == 1
+
+
+def test_catalog_store_round_trip(spark, scratch):
+    from loadgate.sources.tables import CatalogStore
+
+    store = CatalogStore(spark, "loadgate_test_db", location=scratch)
+    store.create(reset=True)
+    store.create()
+    deps, status, cfg = frames(spark)
+    loading.register_control_rows(
+        store, {"source_status": status, "target_dependencies": deps, "target_config": cfg}
+    )
+    assert spark.table("loadgate_test_db.source_status").count() == 4
+    with pytest.raises(loading.LoadFailed):
+        loading.load_targets(spark, store, {"/jobs/build_s1": lambda sp: sp.range(2)})
+    assert spark.table("loadgate_test_db.target_status").count() == 3
+    assert store.read_target("s1").count() == 2
+    loading.register_control_rows(store, {"source_status": status}, replace=True)
+    assert store.read("source_status").count() == 4
