@@ -302,9 +302,8 @@ def plan_loads(
     return planning.plan_loads(deps, status, config, strict=strict, latest_only=latest_only)
 
 
-_PLAN_CTE = (
-    EDGES_CTE
-    + """,
+# The plan's CTEs after the edge list, shared with other reference queries.
+PLAN_PARTS_CTE = """
 ready AS (
   SELECT e.target_name,
          count(*) = count(*) FILTER (WHERE s.load_status = 'Completed') AS is_ready
@@ -327,7 +326,8 @@ plan AS (
   FROM (SELECT DISTINCT target_name FROM target_dependencies) n
   LEFT JOIN ready r USING (target_name) LEFT JOIN cfg c USING (target_name)
 )"""
-)
+
+_PLAN_CTE = EDGES_CTE + "," + PLAN_PARTS_CTE
 
 PLAN_LOADS_SQL = "WITH " + _PLAN_CTE + " SELECT target_name, decision, logic_type, logic FROM plan"
 

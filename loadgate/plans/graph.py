@@ -59,9 +59,7 @@ def load_order_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.load_order_levels(deps)
 
 
-LOAD_ORDER_LEVELS_SQL = (
-    _CLOSURE_CTE
-    + """,
+_LEVELS_CTE = """,
 cyc AS (SELECT src AS name FROM reach WHERE src = dst),
 tainted AS (SELECT name FROM cyc UNION SELECT src FROM reach WHERE dst IN (SELECT name FROM cyc)),
 ci AS (SELECT * FROM i WHERE src NOT IN (SELECT name FROM tainted)),
@@ -69,13 +67,14 @@ paths(src, dst, len) AS (
   SELECT src, dst, 1 FROM ci
   UNION
   SELECT p.src, ci.dst, p.len + 1 FROM paths p JOIN ci ON ci.src = p.dst),
-lv AS (SELECT src, max(len) AS level FROM paths GROUP BY 1)
-SELECT r.target_name,
-  CASE WHEN r.target_name IN (SELECT name FROM tainted) THEN NULL
-       ELSE coalesce(lv.level, 0) END::INTEGER AS level
-FROM r LEFT JOIN lv ON lv.src = r.target_name
-"""
-)
+lv AS (SELECT src, max(len) AS level FROM paths GROUP BY 1),
+levels AS (
+  SELECT r.target_name,
+    CASE WHEN r.target_name IN (SELECT name FROM tainted) THEN NULL
+         ELSE coalesce(lv.level, 0) END::INTEGER AS level
+  FROM r LEFT JOIN lv ON lv.src = r.target_name)"""
+
+LOAD_ORDER_LEVELS_SQL = _CLOSURE_CTE + _LEVELS_CTE + " SELECT target_name, level FROM levels"
 
 
 def transitive_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +122,37 @@ WHERE n.load_status IS DISTINCT FROM 'Completed'
 GROUP BY ts.source_name
 """
 )
+
+
+def load_plan_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load plan with each target's load level, in the order a run
+    should build them: level by level, so targets that other targets depend
+    on are built first.  Targets on or upstream of a cycle have no level."""
+    from loadgate.operators.planning import plan_loads
+
+    deps, status, config = tables(
+        spark, tables_dir, "target_dependencies", "source_status", "target_config"
+    )
+    plan = plan_loads(deps, status, config)
+    levels = graph.load_order_levels(deps)
+    return plan.join(levels, "target_name", "left").select(
+        "target_name", "level", "decision", "logic_type", "logic"
+    )
+
+
+def _load_plan_by_level_sql() -> str:
+    from loadgate.plans.gating import PLAN_PARTS_CTE
+
+    return (
+        _CLOSURE_CTE
+        + _LEVELS_CTE
+        + ","
+        + PLAN_PARTS_CTE
+        + """
+SELECT p.target_name, l.level, p.decision, p.logic_type, p.logic
+FROM plan p LEFT JOIN levels l USING (target_name)
+"""
+    )
+
+
+LOAD_PLAN_BY_LEVEL_SQL = _load_plan_by_level_sql()
