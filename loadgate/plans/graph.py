@@ -8,8 +8,9 @@ from loadgate.operators import graph
 from loadgate.plans.common import tables
 from loadgate.plans.gating import EDGES_CTE
 
-# DuckDB reference for the target-to-target closure (bounded recursion; the
-# bound exceeds any shortest path in the reference tables).
+# DuckDB reference for the target-to-target closure.  The recursion is
+# bounded at 64 edges, so it only serves registries whose chains of targets
+# are shorter than that; the Spark job itself has no such bound.
 _CLOSURE_CTE = (
     "WITH RECURSIVE "
     + EDGES_CTE
