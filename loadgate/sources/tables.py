@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,10 +88,12 @@ class ControlStore:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        """Whether the table's folder holds a readable Parquet dataset."""
+        try:
+            self.spark.read.parquet(self.path(table)).schema
+        except AnalysisException:
+            return False
+        return True
 
     def _create_empty(self, table: str, schema: T.StructType) -> None:
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
