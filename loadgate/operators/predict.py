@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.columns import MICROS_PER_HOUR, is_exactly, micros, seconds_between
-from loadgate.operators.asof import asof
+from loadgate.operators.sequence import time_bucket, with_previous_in_order
 from loadgate.schemas import COMPLETED, FAILED
+from loadgate.sources.lineage import cut_lineage
 
 DEFAULT_CUTOFF = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
 
@@ -36,23 +37,22 @@ def _labelled(status: DataFrame) -> DataFrame:
 
 def previous_failed(status: DataFrame, rows: DataFrame) -> DataFrame:
     """For (table_name, start_time) rows: whether the source's latest attempt
-    started strictly earlier failed (null when there is none)."""
-    attempts = status.where(F.col("start_time").isNotNull())
-    found = asof(
-        rows.select("table_name", "start_time").distinct(),
-        attempts,
-        keys=["table_name"],
-        query_id=["start_time"],
-        query_time=micros("start_time"),
-        event_time=micros("start_time"),
-        payload=["load_status"],
-        tiebreak=[is_exactly("load_status", FAILED)],
-        strict=True,
+    started strictly earlier failed (null when there is none).  Attempts
+    sharing a start time count as failed if any of them failed."""
+    per_start = (
+        status.where(F.col("start_time").isNotNull())
+        .groupBy("table_name", "start_time")
+        .agg(F.max(is_exactly("load_status", FAILED)).alias("_failed"))
     )
-    return found.select(
+    prev = with_previous_in_order(
+        per_start, ["table_name"], ["start_time"], time_bucket("start_time"), ["_failed"]
+    ).select(
         "table_name",
         "start_time",
-        F.when(F.col("match").isNotNull(), is_exactly("match.load_status", FAILED)).alias("prev_failed"),
+        F.when(F.col("has_prev"), F.col("prev__failed")).alias("prev_failed"),
+    )
+    return rows.select("table_name", "start_time").distinct().join(
+        prev, ["table_name", "start_time"], "left"
     )
 
 
@@ -80,6 +80,8 @@ def predict_source_failure(status: DataFrame, cutoff=DEFAULT_CUTOFF, strength: f
     feats = rows.join(previous_failed(status, rows), ["table_name", "start_time"])
     feats = feats.withColumn("prev", F.coalesce(F.col("prev_failed").cast("int"), F.lit(-1)))
     feats = feats.withColumn("hour", _hour_of_day("start_time"))
+    # Four aggregates and the scoring read the features; build them once.
+    feats = cut_lineage(feats)
     train = feats.where(F.col("start_time") < at)
     overall = train.agg(F.avg("label")).first()[0] or 0.0
     base = _logit(F.lit(float(overall)))
