@@ -118,3 +118,14 @@ def test_strict_ready_implies_default_ready(spark, sf001):
     default = gate.readiness(deps, status)
     assert strict.exceptAll(default).count() == 0
     assert default.where("n_completed > n_dependencies").count() == 0
+
+
+def test_status_validation_splits_rows(spark, odd):
+    from loadgate.operators.quality import clean_source_status, validate_source_status
+    from loadgate.sources.tables import read_table
+
+    status = read_table(spark, odd, "source_status")
+    flagged = validate_source_status(status)
+    clean = clean_source_status(status)
+    assert flagged.count() + clean.count() == status.count()
+    assert flagged.where("size(reasons) = 0").count() == 0
