@@ -174,3 +174,18 @@ def test_catalog_store_round_trip(spark, scratch):
     assert store.read_target("s1").count() == 2
     loading.register_control_rows(store, {"source_status": status}, replace=True)
     assert store.read("source_status").count() == 4
+
+
+def test_catalog_store_refuses_null_keys(spark, scratch):
+    from loadgate.sources.tables import CatalogStore
+
+    store = CatalogStore(spark, "loadgate_guard_db", location=scratch)
+    store.create(reset=True)
+    good = spark.createDataFrame([("s1", "Completed")], "table_name string, load_status string")
+    store.append(good, "target_status")
+    bad = spark.createDataFrame([("s2", "Failed"), (None, "Failed")], "table_name string, load_status string")
+    with pytest.raises(GuardError):
+        store.append(bad, "target_status")
+    with pytest.raises(GuardError):
+        store.replace(bad, "target_status")
+    assert [r["table_name"] for r in store.read("target_status").collect()] == ["s1"]
