@@ -19,6 +19,10 @@ from loadgate.llm.common import stored
 #: Members of a group that are compared with each other at once.
 BLOCK = 256
 
+#: Up to this many items (three numbers each, under 100 MB) are sent to where the
+#: payloads are; beyond, the payloads are shuffled to the items.
+FEW_ITEMS = 2_000_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the edges (a, b): ``item`` and ``component``, the
@@ -59,20 +63,23 @@ def joined(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np
 
 def exact_links(
     candidates: DataFrame,
+    copies: DataFrame,
     payloads: Callable[[DataFrame], DataFrame],
     linked: Callable[[pa.Array, pa.Array], np.ndarray],
 ) -> DataFrame:
     """Exact links of every item that occurs in the ``candidates`` (a, b).
 
-    ``payloads`` gets the items as rows of ``item`` and other columns and adds
-    ``payload``, what is compared, and ``copies``, how many rows an item stands
-    for.  ``linked`` compares two arrays of payloads, all with all.  Returns
+    ``copies`` (item, copies) says how many rows an item stands for.  ``payloads``
+    gets the items as rows of ``item`` and other columns and adds ``payload``,
+    what is compared.  ``linked`` compares two arrays of payloads, all with all.  Returns
     item, n_links (rows that other items stand for) and component.
     """
     groups = stored(components(candidates))
     sizes = groups.groupBy("component").agg((F.floor(F.count("*") / BLOCK) + 1).alias("parts"))
-    tasks = groups.count() // BLOCK + 1
-    members = payloads(groups.join(sizes, "component"))
+    n_items = groups.count()
+    tasks = n_items // BLOCK + 1
+    items = stored(groups.join(sizes, "component").join(copies, "item"))
+    members = payloads(F.broadcast(items) if n_items <= FEW_ITEMS else items)
     part = F.pmod(F.xxhash64("item"), F.col("parts"))
     dealt = (
         members.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))

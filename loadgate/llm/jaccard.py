@@ -200,10 +200,11 @@ def link_documents(docs: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("item"), "text")
 
     def payloads(items: DataFrame) -> DataFrame:
-        chosen = texts.join(items, "item").join(classes.select("item", "copies"), "item").dropDuplicates(["item", "text"])
-        return chosen.withColumn("payload", shingle_sets(F.col("text"))).drop("text")
+        chosen = texts.join(items, "item").withColumn("payload", shingle_sets(F.col("text"))).drop("text")
+        return chosen.dropDuplicates(["item"])  # repeated rows
 
-    found = exact_links(candidate_pairs(classes.select("item", "signature"), runs_needed(recall)), payloads, similar_sets)
+    pairs = candidate_pairs(classes.select("item", "signature"), runs_needed(recall))
+    found = exact_links(pairs, classes.select("item", "copies"), payloads, similar_sets)
     linked = classes.join(found, "item", "left").select(
         "digest",
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -231,13 +231,13 @@ def link_vectors(rows: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
     )
 
     def payloads(items: DataFrame) -> DataFrame:
-        return items.join(classes.select("item", "copies", "payload"), "item")
+        return classes.select("item", "payload").join(items, "item")
 
     candidates, seed = None, 0
     while True:
         pairs = stored(candidate_pairs(classes, seed))
         candidates = pairs if candidates is None else candidates.unionByName(pairs)
-        found = stored(exact_links(candidates, payloads, linked))
+        found = stored(exact_links(candidates, classes.select("item", "copies"), payloads, linked))
         if audited_recall(classes, found) >= recall:
             break
         seed += 1
