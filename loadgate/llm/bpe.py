@@ -3,8 +3,8 @@
 A merge can only join two symbols whose bytes lie side by side inside some
 vocabulary token.  Wherever two neighbouring bytes occur together in no token,
 no merge can ever cross, so the text may be cut there: the fragments are
-encoded independently and their ids concatenated.  Fragments repeat far more
-often than texts do, so each worker remembers those it has seen.
+encoded independently and their ids concatenated.  Words repeat far more often
+than texts do, so each worker remembers the ids of those it has seen.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ from loadgate.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: Remembered white-space-free chunks and fragments per worker; only speed
-#: depends on it.
-REMEMBERED = 250_000
+#: White-space-free chunks of text that a worker remembers; only speed depends
+#: on it.
+REMEMBERED = 100_000
+
+#: Texts that are decoded at once.
+DECODED_ROWS = 128
 
 #: White space as str.split() sees it, but not as the vocabulary's patterns do.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -71,7 +74,6 @@ class Encoder(dict):
         self.word_pattern = regex.compile(
             spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         )
-        self.fragments: dict[tuple[str, bool], tuple[int, ...]] = {}
 
     def chunks(self, text: str) -> list[str]:
         if any(c in text for c in SEPARATORS):
@@ -98,24 +100,13 @@ class Encoder(dict):
     def word(self, word: str) -> list[int]:
         """Cut where no token joins the neighbouring bytes; encode each part."""
         symbols = word.encode().decode("latin-1").translate(self.characters)
-        ids: list[int] = []
-        start = 0
+        fragments, start = [], 0
         for i in range(1, len(symbols)):
             if symbols[i - 1 : i + 1] not in self.joined:
-                ids += self.fragment(symbols[start:i], False)
+                fragments.append(self.inner.tokenize(symbols[start:i]))
                 start = i
-        ids += self.fragment(symbols[start:], True)
-        return ids
-
-    def fragment(self, symbols: str, ends_word: bool) -> tuple[int, ...]:
-        key = (symbols, ends_word)
-        found = self.fragments.get(key)
-        if found is None:
-            if len(self.fragments) > REMEMBERED:
-                self.fragments.clear()
-            model = self.last if ends_word else self.inner
-            found = self.fragments[key] = tuple(t.id for t in model.tokenize(symbols))
-        return found
+        fragments.append(self.last.tokenize(symbols[start:]))
+        return [token.id for fragment in fragments for token in fragment]
 
 
 def encoded(text: Column, vocabulary: str) -> Column:
@@ -153,17 +144,22 @@ def decoded(ids: Column, vocabulary: str) -> Column:
     }
     tokens = [names.get(i) for i in range(max(names) + 1)]
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
+    known = np.array([t is not None for t in tokens] + [False])
+
+    def join(lists: pa.Array) -> pa.Array:
         flat = lists.flatten().to_numpy(zero_copy_only=False)
         lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        known = np.array([t is not None for t in tokens] + [False])
-        inside = known[np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens)).astype("i8")]
+        inside = known[np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens)).astype("i4")]
         kept = np.concatenate(([0], np.cumsum(inside)))[np.concatenate(([0], np.cumsum(lengths)))]
         texts = pa.array(tokens, pa.string()).take(pa.array(flat[inside].astype("i4")))
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(kept, pa.int32()), texts), " ")
         return pc.if_else(lists.is_valid(), joined, None)
 
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        parts = [join(lists.slice(i, DECODED_ROWS)) for i in range(0, len(lists), DECODED_ROWS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
     return decode(ids)
 
 
