@@ -48,18 +48,23 @@ def is_exactly(c: Column | str, value: str) -> Column:
     return F.coalesce(_col(c) == F.lit(value), F.lit(False))
 
 
+_ELEMENT = r"""(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|null)"""
+_SPACE = r"[ \t\r\n]*+"
+#: A JSON array of strings or nulls and nothing else.  The repetitions never give
+#: back what they matched, so lists of any length are checked in one pass.
+SOURCE_LIST = rf"\A{_SPACE}\[{_SPACE}(?:{_ELEMENT}{_SPACE}(?:,{_SPACE}{_ELEMENT}{_SPACE})*+)?+\]{_SPACE}\z"
+
+
 def parse_source_list(text: Column | str) -> Column:
     """Parse a registry dependency list into ``array<string>``.
 
-    The list is JSON; single-quoted strings are accepted as lenient JSON does.
-    Null, comma-separated, unterminated or otherwise non-array text gives null,
-    and so does text with anything after the closing bracket.  A JSON null
-    element stays a null element.
+    The list is a JSON array of strings; single-quoted strings are accepted as
+    lenient JSON does, and a JSON null stays a null element.  Everything else
+    gives null: null, comma-separated or unterminated text, other elements, and
+    text before or after the array.
     """
     text = _col(text)
-    parsed = F.from_json(text, "array<string>")
-    well_closed = F.rtrim(text).endswith("]")
-    return F.when(well_closed, parsed)
+    return F.when(text.rlike(SOURCE_LIST), F.from_json(text, "array<string>"))
 
 
 def source_system(name: Column | str) -> Column:

@@ -7,21 +7,20 @@ here aligns columns by name to the table schema and guards required columns.
 
 Appends are single Spark jobs: if the guard fires inside a task the job aborts
 and the commit protocol discards its files, so the table keeps its earlier
-rows.  Replacements first stage the checked rows in a fresh folder and only
-then overwrite the table from that copy, because a Parquet overwrite empties
-the table before it writes.
+rows.  Replacements write a new version of the table and only then let go of
+the old one.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadgate.schemas import CONTROL_SCHEMAS, EXTRA_SCHEMAS, required_columns
+from loadgate.sources.versions import VersionedTable
 
 
 class GuardError(RuntimeError):
@@ -73,9 +72,9 @@ def _schema_of(table: str) -> T.StructType:
 class ControlStore:
     """The control tables of one deployment, kept as Parquet under ``root``.
 
-    One folder per table.  Besides the control tables the store holds the
-    rows refused by writers (``refused_<table>``), built targets
-    (``targets/<name>``), snapshots, and a staging area for replacements.
+    One folder of versions per table.  Besides the control tables the store
+    holds the rows refused by writers (``refused_<table>``), built targets
+    (``targets/<name>``) and snapshots.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -87,30 +86,27 @@ class ControlStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _table(self, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(table))
+
     def exists(self, table: str) -> bool:
-        """Whether the table's folder holds a readable Parquet dataset."""
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return False
-        return True
+        """Whether the table has a complete version."""
+        return bool(self._table(table).versions())
 
     def _create_empty(self, table: str, schema: T.StructType) -> None:
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
+        self._table(table).replace(self.spark.createDataFrame([], schema))
 
-    def _read_raw(self, table: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(_nullable(schema)).parquet(self.path(table))
+    def _read_raw(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        rows = self._table(table).read(schema and _nullable(schema))
+        if rows is None:
+            raise LookupError(f"no table {table} in {self.root}")
+        return rows
 
     def _append_raw(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(self.path(table))
+        self._table(table).append(df)
 
-    def _stage(self, df: DataFrame, table: str) -> DataFrame:
-        stage = f"{self.root}/_staging/{_safe(table)}-{uuid.uuid4().hex}"
-        df.write.parquet(stage)
-        return self.spark.read.parquet(stage)
-
-    def _overwrite_raw(self, staged: DataFrame, table: str) -> None:
-        staged.write.mode("overwrite").parquet(self.path(table))
+    def _replace_raw(self, df: DataFrame, table: str) -> None:
+        self._table(table).replace(df)
 
     # -- operations shared by every store -----------------------------------
 
@@ -143,35 +139,32 @@ class ControlStore:
             raise
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        """Replace the table's rows, after staging and checking the new ones.
+        """Replace the table's rows once the new ones are checked and written.
 
-        The new rows are written to a staging copy first; a refused batch
-        stops there and the table keeps its rows.  The overwrite then reads
-        the staged copy, never the table it replaces.
+        A refused batch leaves the table as it was, and so does a job that stops.
         """
         message = f"batch refused: null in a required column of {table}"
         batch = guarded(align_to(rows, _schema_of(table)), table, message)
         try:
-            staged = self._stage(batch, table)
+            self._replace_raw(batch, table)
         except Exception as exc:
             if "batch refused" in str(exc):
                 raise GuardError(message) from exc
             raise
-        self._overwrite_raw(staged, table)
 
     def set_aside(self, rows: DataFrame, table: str) -> None:
         """Keep refused rows of ``table``, tagged with it, for inspection."""
         self._append_raw(rows.withColumn("refused_from", F.lit(table)), f"refused_{table}")
 
     def read_refused(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"refused_{table}"))
+        return self._read_raw(f"refused_{table}")
 
     def build_target(self, name: str, result: DataFrame) -> None:
         """Replace a built target's rows once its new rows are fully written."""
-        self._overwrite_raw(self._stage(result, f"targets/{name}"), f"targets/{name}")
+        self._replace_raw(result, f"targets/{name}")
 
     def read_target(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"targets/{name}"))
+        return self._read_raw(f"targets/{name}")
 
 
 class CatalogStore(ControlStore):
@@ -180,7 +173,7 @@ class CatalogStore(ControlStore):
     ``create`` runs ``CREATE DATABASE/TABLE IF NOT EXISTS ... USING parquet``
     (``reset`` drops and recreates them); appends go through ``insertInto``
     after the rows are aligned by name, because ``insertInto`` matches by
-    position; replacements stage into a work table this store creates and
+    position; replacements go through a work table that the call creates and
     drops itself.  Built targets are catalog tables named by the target.
     """
 
@@ -210,7 +203,7 @@ class CatalogStore(ControlStore):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.path(table)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.path(table)} ({cols}) USING parquet")
 
-    def _read_raw(self, table: str, schema: T.StructType) -> DataFrame:
+    def _read_raw(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         return self.spark.table(self.path(table))
 
     def _append_raw(self, df: DataFrame, table: str) -> None:
@@ -223,14 +216,11 @@ class CatalogStore(ControlStore):
             self._ensure_database()
             df.write.format("parquet").saveAsTable(self.path(table))
 
-    def _stage(self, df: DataFrame, table: str) -> DataFrame:
+    def _replace_raw(self, df: DataFrame, table: str) -> None:
         self._ensure_database()
         work = f"`{self.database}`.`_stage_{uuid.uuid4().hex}`"
         df.write.format("parquet").saveAsTable(work)
-        self._work_tables = getattr(self, "_work_tables", []) + [work]
-        return self.spark.table(work)
-
-    def _overwrite_raw(self, staged: DataFrame, table: str) -> None:
+        staged = self.spark.table(work)
         if self.exists(table):
             target = self.spark.table(self.path(table)).schema
             staged.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.insertInto(
@@ -238,20 +228,17 @@ class CatalogStore(ControlStore):
             )
         else:
             staged.write.format("parquet").saveAsTable(self.path(table))
-        for work in getattr(self, "_work_tables", []):
-            self.spark.sql(f"DROP TABLE IF EXISTS {work}")
-        self._work_tables = []
-
-    def read_refused(self, table: str) -> DataFrame:
-        return self.spark.table(self.path(f"refused_{table}"))
-
-    def read_target(self, name: str) -> DataFrame:
-        return self.spark.table(self.path(f"targets/{name}"))
+        self.spark.sql(f"DROP TABLE IF EXISTS {work}")
 
 
 def _safe(table: str) -> str:
-    """A storage-safe name for a table or target name."""
-    return "".join(ch if ch.isalnum() or ch in "_-" else "_" for ch in table)
+    """The catalog name of a table.  Built targets keep distinct names: all but
+    lower-case letters and digits is written as its code point."""
+    folder, _, name = table.rpartition("/")
+    if not folder:
+        return table
+    coded = (c if c.isascii() and (c.islower() or c.isdigit()) else f"_{ord(c):x}_" for c in name)
+    return f"{folder}_{''.join(coded)}"
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
