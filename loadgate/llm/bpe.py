@@ -13,6 +13,7 @@ import json
 import os
 from array import array
 from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ VOCABULARY = "word_bpe_49k.json"
 
 #: White-space-free chunks of text that a worker remembers; only speed depends
 #: on it.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 
 #: Texts that are decoded at once.
 DECODED_ROWS = 128
@@ -88,25 +89,32 @@ class Encoder(dict):
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
-        for part in self.special_pattern.split(chunk):
+        marked = any(name in chunk for name in self.special)
+        for part in self.special_pattern.split(chunk) if marked else (chunk,):
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for word in self.word_pattern.findall(self.normalizer.normalize_str(part)):
-                    ids += self.word(word)
+                plain = part.lower() if part.isascii() else self.normalizer.normalize_str(part)
+                one_word = plain.isascii() and plain.isalpha()
+                for word in (plain,) if one_word else self.word_pattern.findall(plain):
+                    known = self.get(word)
+                    if known is None:
+                        self[word] = known = self.word(word)
+                    ids += known
         self[chunk] = found = tuple(ids)
         return found
 
-    def word(self, word: str) -> list[int]:
+    def word(self, word: str) -> tuple[int, ...]:
         """Cut where no token joins the neighbouring bytes; encode each part."""
-        symbols = word.encode().decode("latin-1").translate(self.characters)
+        symbols = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.characters)
         fragments, start = [], 0
-        for i in range(1, len(symbols)):
-            if symbols[i - 1 : i + 1] not in self.joined:
-                fragments.append(self.inner.tokenize(symbols[start:i]))
-                start = i
+        if not self.joined.issuperset(map(add, symbols, symbols[1:])):
+            for i in range(1, len(symbols)):
+                if symbols[i - 1 : i + 1] not in self.joined:
+                    fragments.append(self.inner.tokenize(symbols[start:i]))
+                    start = i
         fragments.append(self.last.tokenize(symbols[start:]))
-        return [token.id for fragment in fragments for token in fragment]
+        return tuple([token.id for fragment in fragments for token in fragment])
 
 
 def encoded(text: Column, vocabulary: str) -> Column:

@@ -26,6 +26,9 @@ LENGTHS = (4, 5, 6)
 #: hashes of their ids.
 TRAINING_ROWS = 12_000
 
+#: Tasks that share the training rows, so that each holds few n-grams at once.
+TRAINING_TASKS = 16
+
 #: N-grams that tell the classes apart best and so become features.
 FEATURES = 384
 
@@ -147,7 +150,8 @@ def fit(labelled: DataFrame) -> Classifier:
     a, b = F.col("n_toxic") + 1, F.col("n_other") + 1
     ratio = F.log(a / F.lit(n_toxic + 2)) - F.log(b / F.lit(n_other + 2))
     best = (
-        rows.mapInArrow(_class_counts, "gram long, n_toxic long, n_other long")
+        rows.repartition(TRAINING_TASKS)
+        .mapInArrow(_class_counts, "gram long, n_toxic long, n_other long")
         .groupBy("gram")
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other"))
         .select("gram", ratio.alias("ratio"), F.abs(ratio / F.sqrt(1 / a + 1 / b)).alias("evidence"))
