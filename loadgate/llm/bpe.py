@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 from itertools import chain
 from operator import add
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -30,10 +31,10 @@ VOCABULARY = "word_bpe_49k.json"
 
 #: White-space-free chunks of text that a worker remembers; only speed depends
 #: on it.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
-#: Texts that are decoded at once.
-DECODED_ROWS = 128
+#: Texts that are encoded and decoded at once.
+ROWS = 128
 
 #: White space as str.split() sees it, but not as the vocabulary's patterns do.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -117,69 +118,65 @@ class Encoder(dict):
         return tuple([token.id for fragment in fragments for token in fragment])
 
 
-def encoded(text: Column, vocabulary: str) -> Column:
-    """Token ids (array<int>) of a text column.
+@lru_cache(maxsize=1)
+def encoder(vocabulary: str) -> Encoder:
+    """A worker's encoder, kept from task to task."""
+    return Encoder(vocabulary)
 
-    The ids equal those of the tokenizer file without added special tokens;
-    special tokens spelled out in a text are recognised.  Null and empty texts
-    give an empty array.  ``vocabulary`` is the tokenizer file's JSON text.
-    """
-    encoders: list[Encoder] = []
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        if not encoders:
-            encoders.append(Encoder(vocabulary))
-        ids, ends = array("i"), [0]
-        for text in texts:
-            ids.extend(encoders[0].encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "i4")))
+def encode_texts(texts: pa.Array, vocabulary: str) -> pa.Array:
+    """Token ids of each text; none for null and empty ones."""
+    ids, ends = array("i"), [0]
+    for text in texts:
+        ids.extend(encoder(vocabulary).encode(text.as_py() or ""))
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "i4")))
+
 
-    return encode(text)
+@lru_cache(maxsize=1)
+def token_names(vocabulary: str) -> pa.Array:
+    """The token of each id, null where there is none."""
+    spec = json.loads(vocabulary)
+    names = {i: token for token, i in spec["model"]["vocab"].items()}
+    names |= {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
 
 
-def decoded(ids: Column, vocabulary: str) -> Column:
-    """The text of a column of token ids, special tokens included.
+def decode_ids(lists: pa.Array, vocabulary: str) -> pa.Array:
+    """The text of each list of ids, special tokens included.
 
     The vocabulary has no decoder of its own, so tokens are joined by a space.
-    Null gives null, an empty array an empty text; ids outside the vocabulary
+    Null gives null, an empty list an empty text; ids outside the vocabulary
     are left out.
     """
-    spec = json.loads(vocabulary)
-    names = dict(zip(spec["model"]["vocab"].values(), spec["model"]["vocab"])) | {
-        t["id"]: t["content"] for t in spec["added_tokens"]
-    }
-    tokens = [names.get(i) for i in range(max(names) + 1)]
-
-    known = np.array([t is not None for t in tokens] + [False])
-
-    def join(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        inside = known[np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens)).astype("i4")]
-        kept = np.concatenate(([0], np.cumsum(inside)))[np.concatenate(([0], np.cumsum(lengths)))]
-        texts = pa.array(tokens, pa.string()).take(pa.array(flat[inside].astype("i4")))
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(kept, pa.int32()), texts), " ")
-        return pc.if_else(lists.is_valid(), joined, None)
-
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        parts = [join(lists.slice(i, DECODED_ROWS)) for i in range(0, len(lists), DECODED_ROWS)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
-
-    return decode(ids)
+    tokens = token_names(vocabulary)
+    known = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
+    flat = lists.flatten().to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    inside = known[np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens)).astype("i4")]
+    kept = np.concatenate(([0], np.cumsum(inside)))[np.concatenate(([0], np.cumsum(lengths)))]
+    texts = tokens.take(pa.array(flat[inside].astype("i4")))
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(kept, pa.int32()), texts), " ")
+    return pc.if_else(lists.is_valid(), joined, None)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode each document's whole text and decode the ids again.
 
-    Returns doc_id, token_ids and decoded; other columns are ignored, repeated
-    rows are answered one by one, an empty table gives an empty result.
+    ``vocabulary`` is the tokenizer file's JSON text.  The ids equal those that
+    the file gives without added special tokens; special tokens spelled out in a
+    text are recognised.  Returns doc_id, token_ids and decoded; other columns
+    are ignored, repeated rows are answered one by one, null texts count as
+    empty, an empty table gives an empty result.
     """
-    return docs.select("doc_id", encoded(F.col("text"), vocabulary).alias("token_ids")).select(
-        "doc_id", "token_ids", decoded(F.col("token_ids"), vocabulary).alias("decoded")
-    )
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = [encode_texts(texts.slice(i, ROWS), vocabulary) for i in range(0, max(1, len(texts)), ROWS)]
+        decoded = [decode_ids(part, vocabulary) for part in ids]
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["token_ids", "decoded"])
+
+    return docs.select("doc_id", round_trip("text").alias("result")).select("doc_id", "result.*")
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,7 +48,7 @@ def test_empty_table(spark):
     assert bpe.token_digests(docs, PATH).collect() == []
 
 
-def test_unknown_ids_are_left_out(spark):
-    ids = spark.createDataFrame([(0, [320, -1, 10**6, None, 49407]), (1, None), (2, [])], "k int, ids array<int>")
-    out = ids.select("k", bpe.decoded(ids.ids, bpe.read_vocabulary(PATH)).alias("t")).orderBy("k").collect()
-    assert [r.t for r in out] == ["a</w> <|endoftext|>", None, ""]
+def test_unknown_ids_are_left_out():
+    ids = pa.array([[320, -1, 10**6, None, 49407], None, []], pa.list_(pa.int32()))
+    got = bpe.decode_ids(ids, bpe.read_vocabulary(PATH)).to_pylist()
+    assert got == ["a</w> <|endoftext|>", None, ""]
