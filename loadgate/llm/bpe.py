@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from operator import add
@@ -170,13 +171,19 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     empty, an empty table gives an empty result.
     """
 
-    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
-    def round_trip(texts: pa.Array) -> pa.Array:
-        ids = [encode_texts(texts.slice(i, ROWS), vocabulary) for i in range(0, max(1, len(texts)), ROWS)]
-        decoded = [decode_ids(part, vocabulary) for part in ids]
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["token_ids", "decoded"])
-
-    return docs.select("doc_id", round_trip("text").alias("result")).select("doc_id", "result.*")
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):  # small results leave the worker at once
+                part = batch.slice(start, ROWS)
+                ids = encode_texts(part["text"], vocabulary)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], ids, decode_ids(ids, vocabulary)], ["doc_id", "token_ids", "decoded"]
+                )
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        round_trip, f"doc_id {id_type}, token_ids array<int>, decoded string"
+    )
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
