@@ -96,23 +96,20 @@ class Classifier:
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other texts of a partition contain each n-gram."""
+    """How many toxic and other texts contain each n-gram, in partial counts: one
+    for each slice of texts and length, so that a task holds few at once."""
     for batch in batches:
         toxic = np.asarray(batch["toxic"])
-        pairs = []
         for rows, grams in packed_grams(batch["text"]):
             at = whole(rows, grams, np.arange(len(grams)))
-            order = np.lexsort((grams[at], rows[at]))
+            order = np.lexsort((rows[at], grams[at]))
             row, gram = rows[at][order], grams[at][order]
-            new = np.ones(len(at), bool)
-            new[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
-            pairs.append((toxic[row[new]], gram[new]))
-        if pairs:
-            label, gram = (np.concatenate(x) for x in zip(*pairs))
-            grams, place = np.unique(gram, return_inverse=True)
-            n_toxic = np.bincount(place, label, len(grams)).astype("i8")
+            other_gram = np.append(True, gram[1:] != gram[:-1])[: len(gram)]
+            new = other_gram | np.append(True, row[1:] != row[:-1])[: len(gram)]
+            place = np.cumsum(other_gram)[new] - 1
+            n_toxic = np.bincount(place, toxic[row[new]]).astype("i8")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.astype("i8")), pa.array(n_toxic), pa.array(np.bincount(place) - n_toxic)],
+                [pa.array(gram[other_gram].astype("i8")), pa.array(n_toxic), pa.array(np.bincount(place) - n_toxic)],
                 ["gram", "n_toxic", "n_other"],
             )
 
