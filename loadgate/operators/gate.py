@@ -209,6 +209,24 @@ def blocking_sources(deps: DataFrame, status: DataFrame, label: str = COMPLETED)
     )
 
 
+def readiness_by_system(blocking: DataFrame) -> DataFrame:
+    """Blocked targets, blocking sources and their unfinished status rows per
+    source system, the part of a source's name before its first dot.
+
+    ``blocking`` holds the pairs of ``blocking_sources``.  A source's rows count
+    once, however many targets it blocks.
+    """
+    system = F.substring_index("source_name", ".", 1).alias("system")
+    per_source = blocking.groupBy(system, "source_name").agg(F.max("n_bad_rows").alias("n_bad_rows"))
+    sources = per_source.groupBy("system").agg(
+        F.count("*").alias("n_blocking_sources"), F.sum("n_bad_rows").alias("n_bad_rows")
+    )
+    targets = blocking.groupBy(system).agg(F.countDistinct("target_name").alias("n_blocked_targets"))
+    return targets.join(sources, "system").select(
+        "system", "n_blocked_targets", "n_blocking_sources", "n_bad_rows"
+    )
+
+
 def top_blocking_sources(blocking: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` sources that block the most targets, ties by name.
 

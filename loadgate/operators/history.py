@@ -162,6 +162,24 @@ def target_run_summary(audit: DataFrame) -> DataFrame:
     )
 
 
+def needed_audit_rows(audit: DataFrame, cutoff) -> DataFrame:
+    """The audit log with ``_needed``: whether a row is recent, or a table's current
+    state rests on it - its newest row and its last completed loads.
+
+    Rows started at or after ``cutoff``, or at no known time, are recent.  Exact
+    repeats are judged alike.
+    """
+    newest = latest_audit_per_target(audit).select("table_name", F.struct(*STATUS_COLUMNS).alias("_newest"))
+    completed = F.coalesce(F.col("load_status") == COMPLETED, F.lit(False))
+    ends = audit.groupBy("table_name").agg(F.max(F.when(completed, F.col("end_time"))).alias("_last_end"))
+    recent = F.col("start_time").isNull() | (F.col("start_time") >= F.lit(cutoff).cast("timestamp"))
+    is_newest = F.struct(*STATUS_COLUMNS).eqNullSafe(F.col("_newest"))
+    is_last = completed & F.coalesce(F.col("end_time") == F.col("_last_end"), F.lit(False))
+    return audit.join(newest.join(ends, "table_name"), "table_name").select(
+        *STATUS_COLUMNS, (recent | is_newest | is_last).alias("_needed")
+    )
+
+
 def latest_audit_per_target(audit: DataFrame) -> DataFrame:
     """The newest audit row of every audited table, unchanged."""
     picked = audit.groupBy("table_name").agg(pick_first(newest_audit_key(), STATUS_COLUMNS))

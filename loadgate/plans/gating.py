@@ -258,6 +258,29 @@ BLOCKING_SOURCES_SQL = (
 )
 
 
+def target_readiness_by_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What blocks targets, rolled up per source system, so that incidents reach
+    the team that owns the system."""
+    deps, status = tables(spark, tables_dir, "target_dependencies", "source_status")
+    return gate.readiness_by_system(gate.blocking_sources(deps, status))
+
+
+TARGET_READINESS_BY_SYSTEM_SQL = (
+    "WITH "
+    + EDGES_CTE
+    + _BLOCKED_CTE
+    + """,
+sources AS (SELECT DISTINCT split_part(source_name, '.', 1) AS system, source_name, n_bad_rows FROM blocking),
+targets AS (
+  SELECT split_part(source_name, '.', 1) AS system, count(DISTINCT target_name) AS n_blocked_targets
+  FROM blocking GROUP BY 1)
+SELECT system, any_value(n_blocked_targets) AS n_blocked_targets, count(*) AS n_blocking_sources,
+  sum(n_bad_rows)::BIGINT AS n_bad_rows
+FROM sources JOIN targets USING (system) GROUP BY system
+"""
+)
+
+
 def top_blocking_sources(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` sources blocking the most targets."""
     deps, status = tables(spark, tables_dir, "target_dependencies", "source_status")

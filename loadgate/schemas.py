@@ -70,8 +70,24 @@ CONTROL_SCHEMAS = {
 }
 
 
+# Change rows of raw tables.
+RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType(), False),
+        T.StructField("source_name", T.StringType(), False),
+        T.StructField("record_key", T.LongType(), True),
+        T.StructField("change_type", T.StringType(), True),
+        T.StructField("category", T.StringType(), True),
+        T.StructField("amount_cents", T.IntegerType(), True),
+        T.StructField("changed_at", T.TimestampType(), True),
+    ]
+)
+RAW_COLUMNS = RAW_SCHEMA.fieldNames()
+
 # Tables the loader derives and keeps next to the control tables.
 EXTRA_SCHEMAS = {
+    "record_changes": RAW_SCHEMA,
+    "unplaced_changes": RAW_SCHEMA,
     "source_status_snapshot": STATUS_SCHEMA,
 }
 

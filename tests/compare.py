@@ -14,6 +14,7 @@ TABLES = [
     "target_config",
     "target_status",
     "load_requests",
+    "raw_rows",
 ]
 
 
