@@ -78,6 +78,78 @@ levels AS (
 LOAD_ORDER_LEVELS_SQL = _CLOSURE_CTE + _LEVELS_CTE + " SELECT target_name, level FROM levels"
 
 
+def estimate_target_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after a run starts each target can be finished, and the input it
+    waits for longest."""
+    deps, status, audit = tables(spark, tables_dir, "target_dependencies", "source_status", "target_status")
+    return graph.target_finish(deps, status, audit)
+
+
+# Follows every path from a target to an input, so it suits short chains only.
+ESTIMATE_TARGET_FINISH_SQL = (
+    _CLOSURE_CTE
+    + _LEVELS_CTE
+    + """,
+took AS (
+  SELECT table_name, is_target, median((epoch_us(end_time) - epoch_us(start_time)) / 1e6) AS s FROM (
+    SELECT *, true AS is_target FROM target_status UNION ALL SELECT *, false FROM source_status)
+  WHERE load_status = 'Completed' AND end_time >= start_time GROUP BY 1, 2),
+own AS (
+  SELECT r.target_name, coalesce(t.s, 0) AS s FROM r LEFT JOIN took t ON t.table_name = r.target_name AND t.is_target),
+routes(top, here, s) AS (
+  SELECT target_name, target_name, s FROM own WHERE target_name NOT IN (SELECT name FROM tainted)
+  UNION ALL
+  SELECT top, i.dst, routes.s + own.s FROM routes JOIN i ON i.src = routes.here JOIN own ON own.target_name = i.dst),
+waits AS (
+  SELECT l.target_name, max(coalesce(t.s, 0)) AS s
+  FROM leaf l LEFT JOIN took t ON t.table_name = l.source_name AND NOT t.is_target GROUP BY 1),
+finish AS (SELECT top AS name, max(routes.s + coalesce(w.s, 0)) AS s FROM routes LEFT JOIN waits w ON w.target_name = here GROUP BY 1),
+inputs AS (
+  SELECT l.target_name, l.source_name, coalesce(t.s, 0) AS s
+  FROM leaf l LEFT JOIN took t ON t.table_name = l.source_name AND NOT t.is_target
+  UNION ALL SELECT i.src, i.dst, f.s FROM i JOIN finish f ON f.name = i.dst),
+last AS (
+  SELECT target_name, source_name FROM inputs
+  QUALIFY row_number() OVER (PARTITION BY target_name ORDER BY round(s, 6) DESC, source_name) = 1)
+SELECT own.target_name, own.s AS typical_s, f.s AS finish_s, CASE WHEN f.s IS NOT NULL THEN last.source_name END AS last_input
+FROM own LEFT JOIN finish f ON f.name = own.target_name LEFT JOIN last ON last.target_name = own.target_name
+"""
+)
+
+
+def plan_incremental_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Targets whose inputs have newer data than their last completed load,
+    directly or through other targets, and the order to rebuild them in."""
+    deps, status, audit = tables(spark, tables_dir, "target_dependencies", "source_status", "target_status")
+    return graph.rebuild_waves(deps, status, audit)
+
+
+PLAN_INCREMENTAL_REBUILD_SQL = (
+    _CLOSURE_CTE
+    + """,
+built AS (
+  SELECT table_name, max(start_time) AS built_at, max(end_time) AS data_time
+  FROM target_status WHERE load_status = 'Completed' GROUP BY 1),
+loaded AS (SELECT table_name, max(end_time) AS data_time FROM source_status WHERE load_status = 'Completed' GROUP BY 1),
+newest AS (
+  SELECT target_name, max(data_time) AS input_time FROM (
+    SELECT leaf.target_name, data_time FROM leaf JOIN loaded ON table_name = source_name
+    UNION ALL SELECT src, data_time FROM i JOIN built ON table_name = dst) GROUP BY 1),
+itself AS (
+  SELECT r.target_name FROM r LEFT JOIN built b ON b.table_name = r.target_name LEFT JOIN newest n USING (target_name)
+  WHERE built_at IS NULL OR input_time > built_at),
+due AS (SELECT target_name FROM itself UNION SELECT src FROM reach WHERE dst IN (SELECT target_name FROM itself)),
+di AS (SELECT * FROM i WHERE src IN (SELECT target_name FROM due) AND dst IN (SELECT target_name FROM due)),
+steps(src, dst, n) AS (
+  SELECT src, dst, 1 FROM di UNION SELECT s.src, di.dst, s.n + 1 FROM steps s JOIN di ON di.src = s.dst WHERE s.n < 64),
+depth AS (SELECT src, max(n) AS n FROM steps GROUP BY 1)
+SELECT target_name, target_name IN (SELECT target_name FROM itself) AS due_itself,
+  CASE WHEN coalesce(n, 0) < 64 THEN coalesce(n, 0) END::INTEGER AS wave
+FROM due LEFT JOIN depth ON src = target_name
+"""
+)
+
+
 def transitive_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gate over all raw sources reached through intermediate targets."""
     deps, status = tables(spark, tables_dir, "target_dependencies", "source_status")
