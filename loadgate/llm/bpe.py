@@ -128,8 +128,9 @@ def encoder(vocabulary: str) -> Encoder:
 def encode_texts(texts: pa.Array, vocabulary: str) -> pa.Array:
     """Token ids of each text; none for null and empty ones."""
     ids, ends = array("i"), [0]
+    known = encoder(vocabulary)  # once, as finding it compares whole vocabularies
     for text in texts:
-        ids.extend(encoder(vocabulary).encode(text.as_py() or ""))
+        ids.extend(known.encode(text.as_py() or ""))
         ends.append(len(ids))
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "i4")))
 
