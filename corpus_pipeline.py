@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.llm import bpe, jaccard, mixing, secret_scan, toxicity
-from loadgate.llm.common import stored
+from loadgate.llm.common import numbered, stored
 from loadgate.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -25,10 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that similar word shingles connect.
-    Documents without an id, which cannot be compared, stay."""
-    dropped = jaccard.link_documents(docs).where("not kept").select("doc_id")
-    return docs.select(COLUMNS).join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group that similar word shingles connect, repeated
+    rows included: one with the smallest doc_id.  Rows without an id stay."""
+    rows = numbered(docs.select(COLUMNS))
+    # Ids may repeat, even with different texts, so rows are linked by number.
+    named = rows.where("doc_id is not null")
+    links = jaccard.link_documents(named.select(F.col("row_id").alias("doc_id"), "text"))
+    groups = links.where("n_links > 0").select(F.col("doc_id").alias("row_id"), "class_id")
+    members = stored(groups.join(named.select("row_id", "doc_id"), "row_id"))
+    first = members.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first"))
+    dropped = members.join(first, "class_id").where("row_id <> first.row_id").select("row_id")
+    return rows.join(dropped, "row_id", "left_anti").select(COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,13 +47,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take of each source the words that its weight asks for; a document's text
     then holds what is taken of it, repeats included."""
-    taken = mixing.mixed_texts(docs)
-    return (
-        docs.select("doc_id", "lang", "source")
-        .join(taken, "doc_id")
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(COLUMNS)
-    )
+    taken = mixing.mixed_texts(docs, "lang", "source")
+    return taken.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,8 +24,14 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells even equal rows apart, and store the rows, as
+    the numbers would change if they were computed again."""
+    return stored(rows.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def running_total(
-    df: DataFrame, key: str, order: Column, amount: Column, name: str, n_rows: int
+    df: DataFrame, key: str, order: Column, amount: Column, name: str, n_rows: int, *ties: Column
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same ``key``
     that precede a row in a fixed order, so amounts of 1 number the rows from 0.
@@ -33,7 +39,8 @@ def running_total(
     A key of any size is spread over slices by hash of ``order`` (a unique
     column); slices are summed first and each row adds its slice's start to its
     place within the slice.  The order is thus pseudorandom, but every run
-    gives the same one.  ``n_rows`` sets the number of slices.
+    gives the same one.  ``n_rows`` sets the number of slices.  Where ``order``
+    can repeat, ``ties`` order the rows that share it.
     """
     slices = n_rows // SLICE_ROWS + 1
     sliced = df.withColumns({"_slice": F.pmod(F.xxhash64(order), F.lit(slices)), "_amount": amount})
@@ -45,7 +52,7 @@ def running_total(
             F.sum("_sum").over(Window.partitionBy("_key").orderBy("_of")) - F.col("_sum"),
         )
     )
-    earlier = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key, "_slice").orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_amount").over(earlier), F.lit(0))
     return (
         sliced.withColumn("_before", before)

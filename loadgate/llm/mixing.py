@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import running_total, stored
+from loadgate.llm.common import numbered, running_total
 from loadgate.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -113,17 +113,24 @@ def _slots(spark: SparkSession, blocks: np.ndarray, draws: np.ndarray, seed: int
     )
 
 
-def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = SEED) -> DataFrame:
-    """The mix as an index: one row per piece of a document in a slot.
+def measured(docs: DataFrame, *others: str) -> DataFrame:
+    """The rows of ``docs``, stored with what ``mix`` needs: doc_id, source, size
+    (words), content (a hash of the text) and row_id; and the ``others`` asked for."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    columns = dict.fromkeys(["doc_id", "source", *others])
+    return numbered(docs.select(*columns, size.alias("size"), F.xxhash64("text").alias("content")))
+
+
+def mix(rows: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = SEED) -> DataFrame:
+    """The mix of ``measured`` rows as an index: one row per piece of a document
+    in a slot.
 
-    Columns: doc_id, size (words), source_size, target, row_id (tells repeated
-    rows apart), shard, slot and turn (which pass over the source), first_word
+    Columns: doc_id, size (words), source_size, target, row_id, shard, slot and turn (which pass over the source), first_word
     and n_words.  A piece that the mix leaves out has null shard, slot and turn;
     documents without words have one such row with no words.
     """
-    spark = docs.sparkSession
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size")))
+    spark = rows.sparkSession
+    sized = rows.select("doc_id", "source", "size", "content", "row_id")
     # One row per source comes to the driver, never one per document.
     sources = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("rows")).collect()
     sources.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
@@ -137,7 +144,9 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SH
         "_source string, source_id long, source_size long, target double",
     )
     named = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source")
-    placed = running_total(named, "source_id", F.col("doc_id"), F.col("size"), "_at", sum(r["rows"] for r in sources))
+    order = F.struct("doc_id", "content")  # ids may be missing or repeated
+    n_rows = sum(r["rows"] for r in sources)
+    placed = running_total(named, "source_id", order, F.col("size"), "_at", n_rows, F.col("row_id"))
     end = F.col("_at") + F.col("size")
     last = F.floor((end - 1) / block_words)
     pieces = placed.withColumn(
@@ -149,7 +158,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SH
         "size",
         "source_size",
         "target",
-        F.concat_ws(":", "source_id", "_at").alias("row_id"),
+        "row_id",
         "shard",
         "slot",
         "turn",
@@ -167,7 +176,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """
     used = F.when(F.col("slot").isNotNull(), F.col("n_words")).otherwise(0)
     return (
-        mix(docs)
+        mix(measured(docs))
         .groupBy("doc_id", "size", "source_size", "target", "row_id")
         .agg(F.sum(used).cast("long").alias("taken"))
         .drop("row_id")
@@ -203,14 +212,15 @@ def excerpts(text: Column, pieces: Column) -> Column:
     return cut(text, pieces)
 
 
-def mixed_texts(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: ``doc_id`` and ``text``, which holds the words
-    taken, repeats included.  Documents of which nothing is taken are left out."""
+def mixed_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """The documents of the mix: ``doc_id``, ``text``, which holds the words taken,
+    repeats included, and the ``others`` asked for, as they were.  Every row is a
+    document of its own; those of which nothing is taken are left out."""
+    rows = measured(docs, "text", *others)
     piece = F.struct("turn", "first_word", "n_words")
-    taken = mix(docs).where("slot is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(piece).alias("_pieces"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        "doc_id", excerpts(F.col("text"), F.col("_pieces")).alias("text")
-    )
+    taken = mix(rows).where("slot is not null").groupBy("row_id").agg(F.collect_list(piece).alias("pieces"))
+    text = excerpts(F.col("text"), F.col("pieces")).alias("text")
+    return rows.join(taken, "row_id").select("doc_id", text, *others)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

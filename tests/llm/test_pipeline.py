@@ -24,3 +24,22 @@ def test_empty_and_null_rows(spark, sf001):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, sf001)
         assert docs.count() == expected
+
+
+def test_repeated_and_missing_ids(spark, sf001):
+    text = {k: " ".join(f"{k}{i}" for i in range(n)) for k, n in zip("abcdefg", (300, 20, 400, 150, 90, 200, 30))}
+    keys = [(1, "a"), (1, "a"), (1, "a"), (3, "a"), (2, "b"), (2, "c"), (4, "c"), (5, "a"), (5, "d"), (None, "e"), (None, "f"), (6, "g")]
+    rows = [(i, text[k], k, "s", len(text[k])) for i, k in keys]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+
+    distinct = corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()
+    kept = [(1, "a"), (2, "b"), (2, "c"), (5, "d"), (6, "g"), (None, "e"), (None, "f")]
+    assert sorted(((r.doc_id, r.lang) for r in distinct), key=str) == sorted(kept, key=str)
+
+    # One source gives all its words once before any twice, so every row is in the mix.
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf001).collect()
+    assert sorted(((r.doc_id, r.lang) for r in mixed), key=str) == sorted(keys, key=str)
+    for r in mixed:
+        words = r.text.split()
+        assert set(words) == set(text[r.lang].split()) and len(words) <= 2 * len(set(words))
+        assert r.n_chars == len(r.text)
