@@ -177,7 +177,8 @@ def _stretches(text: Column, starts: Column) -> Column:
 
 
 def _spans(stretches: Column) -> Column:
-    """Overlapping and touching stretches (start, first_doc) joined into spans."""
+    """Overlapping and touching stretches (start, first_doc) joined into spans, as
+    long as their first document is the same."""
 
     @F.arrow_udf("array<struct<first_word: bigint, n_words: bigint, first_doc_id: bigint>>")
     def join(lists: pa.Array) -> pa.Array:
@@ -186,14 +187,13 @@ def _spans(stretches: Column) -> Column:
             start = stretch.values.field("start").to_numpy()
             order = np.argsort(start)
             start, doc = start[order], stretch.values.field("first_doc").to_numpy()[order]
-            new = np.concatenate(([0], np.flatnonzero(np.diff(start) > PASSAGE_WORDS) + 1))
+            new = np.concatenate(([0], np.flatnonzero((np.diff(start) > PASSAGE_WORDS) | (np.diff(doc) != 0)) + 1))
             last = np.concatenate((new[1:] - 1, [len(start) - 1]))
             lengths = start[last] - start[new] + PASSAGE_WORDS
-            firsts = np.minimum.reduceat(doc, new)
             results.append(
                 [
                     {"first_word": a, "n_words": n, "first_doc_id": d}
-                    for a, n, d in zip(start[new].tolist(), lengths.tolist(), firsts.tolist())
+                    for a, n, d in zip(start[new].tolist(), lengths.tolist(), doc[new].tolist())
                 ]
             )
         kind = pa.struct([(k, pa.int64()) for k in ("first_word", "n_words", "first_doc_id")])
@@ -206,8 +206,9 @@ def find_passages(docs: DataFrame) -> DataFrame:
     """One row per passage of at least 50 words that another document has too.
 
     Columns: doc_id, first_word (its place among the text's white-space separated
-    words, from 0), n_words and first_doc_id, the smallest doc_id that shares a
-    part of it; where that is the document itself, the passage can stay.  Texts
+    words, from 0), n_words and first_doc_id, the smallest doc_id that has it;
+    where that is the document itself, the passage can stay.  Where the first
+    document changes a new passage starts, which can overlap the one before.  Texts
     whose words are all equal are one passage, if long enough.  Shorter, null and
     empty texts have none, rows without a doc_id are left out, repeated rows
     count as documents, other columns are ignored.

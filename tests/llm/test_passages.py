@@ -7,26 +7,33 @@ from loadgate.llm import passages
 
 
 def brute_force(rows):
-    """{(doc_id, first_word, n_words)} from all runs of fifty words."""
-    owners = {}
-    for place, (_, text) in enumerate(rows):
-        words = (text or "").split()
+    """(doc_id, first_word, n_words, first_doc_id) from all runs of fifty words."""
+    texts = [(doc, tuple((text or "").split())) for doc, text in rows]
+    owners, copies = {}, {}
+    for place, (doc, words) in enumerate(texts):
+        copies.setdefault(words, []).append((doc, place))
         for i in range(len(words) - 49):
-            owners.setdefault(tuple(words[i : i + 50]), set()).add(place)
+            owners.setdefault(words[i : i + 50], set()).add((doc, place))
     result = []
-    for doc, text in rows:
-        words = (text or "").split()
-        starts = [i for i in range(len(words) - 49) if len(owners[tuple(words[i : i + 50])]) > 1]
-        for i in starts:
-            if i - 1 in starts or any(i - 50 <= s < i for s in starts):
-                result[-1][2] = i + 50 - result[-1][1]
-            else:
-                result.append([doc, i, 50])
-    return sorted(map(tuple, result))
+    for place, (doc, words) in enumerate(texts):
+        if len(words) >= 50 and len(copies[words]) > 1:
+            result.append((doc, 0, len(words), min(copies[words])[0]))
+            continue
+        last, owner = None, None
+        for i in range(len(words) - 49):
+            found = owners[words[i : i + 50]]
+            if len(found) > 1:
+                if last is None or i - last > 50 or min(found)[0] != owner:
+                    first, owner = i, min(found)[0]
+                else:
+                    result.pop()
+                result.append((doc, first, i + 50 - first, owner))
+                last = i
+    return sorted(result)
 
 
 def answer(frame):
-    return sorted((r.doc_id, r.first_word, r.n_words) for r in frame.collect())
+    return sorted((r.doc_id, r.first_word, r.n_words, r.first_doc_id) for r in frame.collect())
 
 
 def test_corpus_matches_brute_force(spark, sf001):
@@ -49,3 +56,10 @@ def test_common_passage_and_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "one two")], [(None, "x " * 60)]])
 def test_small_tables(spark, rows):
     assert answer(passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == []
+
+
+def test_new_part_beside_an_older_passage(spark):
+    old, new = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
+    docs = spark.createDataFrame([(1, f"{old} x"), (2, f"{old} {new}"), (3, f"{old} {new} y")], "doc_id long, text string")
+    parts = [(0, 60, 1), (11, 109, 2)]
+    assert answer(passages.find_passages(docs)) == [(1, 0, 60, 1), *((i, *p) for i in (2, 3) for p in parts)]
