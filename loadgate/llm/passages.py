@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import stored
+from loadgate.llm.common import numbered, stored
 from loadgate.llm.jaccard import WordHashes
 from loadgate.sources.tables import read_table
 
@@ -176,17 +176,23 @@ def _stretches(text: Column, starts: Column) -> Column:
     return cut(text, starts)
 
 
-def _spans(stretches: Column) -> Column:
+def _spans(item: Column, stretches: Column, copied_words: Column) -> Column:
     """Overlapping and touching stretches (start, first_doc) joined into spans, as
-    long as their first document is the same."""
+    long as their first document is the same.  A text that has copies is shared
+    whole: ``copied_words`` is its length, and its other stretches are its own."""
 
     @F.arrow_udf("array<struct<first_word: bigint, n_words: bigint, first_doc_id: bigint>>")
-    def join(lists: pa.Array) -> pa.Array:
+    def join(items: pa.Array, lists: pa.Array, lengths: pa.Array) -> pa.Array:
         results = []
-        for stretch in lists:
-            start = stretch.values.field("start").to_numpy()
+        for item, stretch, n_words in zip(items.to_pylist(), lists, lengths.to_pylist()):
+            start = doc = np.empty(0, "i8")
+            if stretch.is_valid:
+                start, doc = (stretch.values.field(k).to_numpy() for k in ("start", "first_doc"))
+            if n_words is not None:
+                own = np.setdiff1d(np.arange(n_words - PASSAGE_WORDS + 1), start)
+                start, doc = np.concatenate([start, own]), np.concatenate([doc, np.full(len(own), item)])
             order = np.argsort(start)
-            start, doc = start[order], stretch.values.field("first_doc").to_numpy()[order]
+            start, doc = start[order], doc[order]
             new = np.concatenate(([0], np.flatnonzero((np.diff(start) > PASSAGE_WORDS) | (np.diff(doc) != 0)) + 1))
             last = np.concatenate((new[1:] - 1, [len(start) - 1]))
             lengths = start[last] - start[new] + PASSAGE_WORDS
@@ -199,7 +205,7 @@ def _spans(stretches: Column) -> Column:
         kind = pa.struct([(k, pa.int64()) for k in ("first_word", "n_words", "first_doc_id")])
         return pa.array(results, pa.list_(kind))
 
-    return join(stretches)
+    return join(item, stretches, copied_words)
 
 
 def find_passages(docs: DataFrame) -> DataFrame:
@@ -208,34 +214,41 @@ def find_passages(docs: DataFrame) -> DataFrame:
     Columns: doc_id, first_word (its place among the text's white-space separated
     words, from 0), n_words and first_doc_id, the smallest doc_id that has it;
     where that is the document itself, the passage can stay.  Where the first
-    document changes a new passage starts, which can overlap the one before.  Texts
-    whose words are all equal are one passage, if long enough.  Shorter, null and
-    empty texts have none, rows without a doc_id are left out, repeated rows
+    document changes a new passage starts, which can overlap the one before.
+    Of texts whose words are all equal, each but the first is one passage that
+    names the first.  Shorter, null and empty texts have none, rows without a doc_id are left out, repeated rows
     count as documents, other columns are ignored.
     """
     named = docs.where("doc_id is not null").select("doc_id", "text")
-    rows = stored(named.select("doc_id", suffixes(F.col("text")).alias("s")).select("doc_id", "s.*").where(F.col("n_words") >= PASSAGE_WORDS))
+    rows = numbered(named.select("doc_id", suffixes(F.col("text")).alias("s")).select("doc_id", "s.*").where(F.col("n_words") >= PASSAGE_WORDS))
     classes = stored(
-        rows.groupBy("digest", "n_words").agg(
-            F.min("doc_id").alias("item"), F.count("*").alias("copies"), F.first("suffixes").alias("suffixes")
+        rows.groupBy("digest", "n_words")
+        .agg(
+            F.min(F.struct("doc_id", "row_id")).alias("first"),
+            F.count("*").alias("copies"),
+            F.first("suffixes").alias("suffixes"),
         )
+        .select("digest", "n_words", F.col("first.doc_id").alias("item"), F.col("first.row_id").alias("first_row"), "copies", "suffixes")
     )
     kept = classes.select("item", F.explode("suffixes").alias("s")).select("item", "s.*")
     starts = repeated_suffixes(kept).groupBy("item").agg(F.collect_set("start").alias("starts"))
     texts = named.withColumnRenamed("doc_id", "item").join(starts, "item")
     stretches = stored(texts.select("item", F.explode(_stretches(F.col("text"), F.col("starts"))).alias("s")).select("item", "s.*"))
     shared = stretches.groupBy("hash").agg(F.min("item").alias("first_doc"), F.max("item").alias("last_doc")).where("first_doc < last_doc")
+    found = stretches.join(shared, "hash").groupBy("item").agg(F.collect_set(F.struct("start", "first_doc")).alias("stretches"))
+    copied_words = F.when(F.col("copies") > 1, F.col("n_words"))
     spans = (
-        stretches.join(shared, "hash")
-        .groupBy("item")
-        .agg(F.collect_set(F.struct("start", "first_doc")).alias("stretches"))
-        .select("item", F.explode(_spans(F.col("stretches"))).alias("s"))
-        .select(F.col("item").alias("doc_id"), "s.*")
+        classes.select("item", copied_words.alias("copied_words"))
+        .join(found, "item", "left")
+        .where("stretches is not null or copied_words is not null")
+        .select(F.col("item").alias("doc_id"), F.explode(_spans(F.col("item"), F.col("stretches"), F.col("copied_words"))).alias("s"))
+        .select("doc_id", "s.*")
     )
-    copied = rows.join(classes.where("copies > 1").select("digest", "n_words", "item"), ["digest", "n_words"])
-    whole = copied.select("doc_id", F.lit(0).cast("long").alias("first_word"), "n_words", F.col("item").alias("first_doc_id"))
-    single = spans.join(classes.where("copies = 1").select(F.col("item").alias("doc_id")), "doc_id")
-    return single.unionByName(whole)
+    # The first of equal texts has its spans; each other one is a single passage.
+    copied = classes.where("copies > 1").select("digest", "n_words", "item", "first_row")
+    others = rows.join(copied, ["digest", "n_words"]).where("row_id <> first_row")
+    whole = others.select("doc_id", F.lit(0).cast("long").alias("first_word"), "n_words", F.col("item").alias("first_doc_id"))
+    return spans.unionByName(whole)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def brute_force(rows):
             owners.setdefault(words[i : i + 50], set()).add((doc, place))
     result = []
     for place, (doc, words) in enumerate(texts):
-        if len(words) >= 50 and len(copies[words]) > 1:
+        if len(words) >= 50 and (doc, place) != min(copies[words]):
             result.append((doc, 0, len(words), min(copies[words])[0]))
             continue
         last, owner = None, None
@@ -63,3 +63,11 @@ def test_new_part_beside_an_older_passage(spark):
     docs = spark.createDataFrame([(1, f"{old} x"), (2, f"{old} {new}"), (3, f"{old} {new} y")], "doc_id long, text string")
     parts = [(0, 60, 1), (11, 109, 2)]
     assert answer(passages.find_passages(docs)) == [(1, 0, 60, 1), *((i, *p) for i in (2, 3) for p in parts)]
+
+
+def test_first_copy_names_older_documents(spark):
+    shared, own = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
+    rows = [(5, f"x {shared}"), (100, f"{shared} {own}"), (200, f"{shared} {own}"), (200, f"{shared} {own}"), (300, own + " z"), (400, "q " * 50), (400, "q " * 50)]
+    expected = [(5, 1, 60, 5), (100, 0, 60, 5), (100, 11, 109, 100), (200, 0, 120, 100), (200, 0, 120, 100), (300, 0, 60, 100)]
+    expected += [(400, 0, 50, 400)] * 2
+    assert answer(passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == expected
