@@ -102,8 +102,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, best: int = BEST) -> DataFra
 
     Every block of vectors meets every block of queries in a task of its own.
     Vectors of unequal length are compared as if filled up with zeros.  A query
-    never finds its own id; of repeated rows each one counts.
+    never finds its own id.  Of repeated rows in ``vectors`` each one counts, a
+    repeated query is searched once.
     """
+    queries = stored(queries.dropDuplicates(["vec_id", "components"]))
     n_blocks = vectors.count() // BLOCK_VECTORS + 1
     n_queries = queries.count() // BLOCK_QUERIES + 1
 

@@ -6,14 +6,14 @@ from loadgate.llm import topk
 
 
 def brute_force(rows):
-    vectors = {
-        i: np.floor(np.array(v, float) * 256).astype(int)
+    vectors = [
+        (i, np.floor(np.array(v, float) * 256).astype(int))
         for i, v in rows
         if v is not None and all(x is not None and math.isfinite(x) for x in v)
-    }
-    for q in vectors:
+    ]
+    for q, query in dict(vectors).items():
         if q % 50 == 0:
-            scored = sorted((-int(vectors[q] @ v), i) for i, v in vectors.items() if i != q)[:5]
+            scored = sorted((-int(query @ v), i) for i, v in vectors if i != q)[:5]
             yield from ((q, rank, i, -s) for rank, (s, i) in enumerate(scored, 1))
 
 
@@ -28,6 +28,7 @@ def test_odd_rows_and_small_blocks(spark, scratch, monkeypatch):
     random = np.random.default_rng(3)
     rows = [(i, random.normal(size=8).round(2).tolist()) for i in range(1, 260)]
     rows += [(i, rows[49][1]) for i in range(300, 310)]  # ties
+    rows += [rows[99]] * 2  # a repeated query
     rows += [(400, None), (401, [math.nan] * 8), (450, [math.inf] * 8), (451, [None] + [0.1] * 7), (500, [0.0] * 8)]
     spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch}/embeddings.parquet")
     assert sorted(map(tuple, topk.nearest_vectors(spark, scratch).collect())) == sorted(brute_force(rows))
