@@ -66,3 +66,9 @@ def test_texts_hold_what_is_taken_and_odd_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_documents(docs).collect() == []
+
+
+def test_repeated_rows_without_words(spark):
+    rows = [(1, None, "a"), (1, None, "a"), (2, "", "a"), (2, "", "a"), (3, "some words", "a"), (3, "some words", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted((r.doc_id, r.size) for r in mixing.mix_documents(docs).collect()) == [(1, 0)] * 2 + [(2, 0)] * 2 + [(3, 2)] * 2
