@@ -1,10 +1,11 @@
 """Find passages that repeat across documents with a sparse suffix array.
 
 Only suffixes that start at minimisers are kept: positions that the text itself
-selects, so equal passages keep equal positions.  The suffixes are sorted by
-their first words and compared with their neighbours.  Every match is then
-extended word by word to the left and right: a stretch of ``PASSAGE_WORDS``
-words around it belongs to a repeated passage if another document has it too.
+selects, so equal passages keep equal positions.  The suffixes are sorted by a
+hash of their first words and compared with their neighbours, which brings
+equal ones together.  All stretches of ``PASSAGE_WORDS`` words around a match are
+then hashed and joined: one belongs to a repeated passage if another document
+has it too.
 """
 
 from __future__ import annotations
