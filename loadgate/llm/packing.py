@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loadgate.llm.bpe import byte_characters
 from loadgate.llm.common import numbered, running_total
 from loadgate.sources.tables import read_table
 
@@ -52,38 +54,64 @@ _MARK = "<|"
 # -- tokens -------------------------------------------------------------------
 
 
+#: A word of Latin letters that marks may follow: always two tokens or more, parted
+#: between the word and the marks.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
 class WordTokens(dict):
     """Ids, as little-endian 32-bit integers, of chunks of text without white space."""
 
     def __init__(self, vocabulary: str):
-        super().__init__()
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.between = self.tokenizer.token_to_id(_BETWEEN)
+        self.letters = {c: "".join(map(byte_characters().get, chr(c).encode())) for c in range(0xC0, 0x100)}
         self.characters = 0
 
     def learn(self, chunks: set[str]) -> None:
-        """Encode chunks that are not known yet, many in one call."""
+        """Encode the chunks that are not known yet."""
         if self.characters > REMEMBERED:
             self.clear()
+            self[""] = b""
             self.characters = 0
-        new = [c for c in chunks if c not in self]
-        plain = [c for c in new if _MARK not in c]
-        for i in range(0, len(plain), 64):
-            part = plain[i : i + 64]
-            ids = np.array(self._ids(_BETWEEN.join(part)), "<u4")
+        others = []
+        for chunk in chunks:
+            if chunk not in self:
+                self.characters += len(chunk)
+                plain = _PLAIN.fullmatch(chunk)
+                if plain and _MARK not in chunk:
+                    word, marks = plain.groups()
+                    self[chunk] = self._word(word.lower()) + self._word(marks)
+                else:
+                    others.append(chunk)
+        marked = [c for c in others if _MARK in c]
+        for chunk in marked:
+            self[chunk] = self._ids(chunk).tobytes()
+        self._learn_together([c for c in others if _MARK not in c])
+
+    def _word(self, word: str) -> bytes:
+        known = self.get(word)
+        if known is None:
+            symbols = word if word.isascii() else word.translate(self.letters)
+            self[word] = known = array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        return known
+
+    def _learn_together(self, chunks: list[str]) -> None:
+        """Encode many chunks with one call for each 64 of them."""
+        for i in range(0, len(chunks), 64):
+            part = chunks[i : i + 64]
+            ids = self._ids(_BETWEEN.join(part))
             ends = np.append(np.flatnonzero(ids == self.between), len(ids))
             packed = ids.tobytes()
             for chunk, start, end in zip(part, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
                 self[chunk] = packed[4 * start : 4 * end]
-        for chunk in new:
-            self.characters += len(chunk)
-            if _MARK in chunk:
-                self[chunk] = np.array(self._ids(chunk), "<u4").tobytes()
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 #: White space, but for the separators that the vocabulary's patterns take for text.
