@@ -22,6 +22,7 @@ import re
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,12 @@ class WordTokens(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """A worker's known words, kept from task to task."""
+    return WordTokens(vocabulary)
+
+
 #: White space, but for the separators that the vocabulary's patterns take for text.
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
@@ -137,7 +144,7 @@ def token_pieces(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordTokens(vocabulary)
+        known = word_tokens(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         size = 4 * capacity
         for batch in batches:
