@@ -123,6 +123,12 @@ def readiness(
     return _finish(counts)
 
 
+def status_of_inputs(deps: DataFrame, status: DataFrame) -> DataFrame:
+    """The status rows of the sources that ``deps`` lists, before any is counted."""
+    listed = _listed_edges(deps).select(F.col("source_name").alias("table_name")).distinct()
+    return status.join(listed, "table_name", "left_semi")
+
+
 def readiness_for_targets(
     deps: DataFrame,
     status: DataFrame,
@@ -133,11 +139,12 @@ def readiness_for_targets(
     """The gate restricted to the names in ``targets`` (column ``target_name``).
 
     The names are matched exactly; a name given twice gives one row.  The
-    registry is filtered before the gate runs, so only the requested
-    targets' edges are exploded and joined.
+    registry and the history are filtered before the gate runs, so only the
+    requested targets' edges are joined and only their sources' rows counted.
     """
     wanted = targets.select("target_name").distinct()
-    return readiness(deps.join(wanted, "target_name", "left_semi"), status, label, **gate_options)
+    scoped = deps.join(wanted, "target_name", "left_semi")
+    return readiness(scoped, status_of_inputs(scoped, status), label, **gate_options)
 
 
 def newest_as_of(status: DataFrame, as_of) -> DataFrame:

@@ -6,9 +6,8 @@ enforce ``NOT NULL`` and matches nothing by name on its own, so every write
 here aligns columns by name to the table schema and guards required columns.
 
 Appends are single Spark jobs: if the guard fires inside a task the job aborts
-and the commit protocol discards its files, so the table keeps its earlier
-rows.  Replacements write a new version of the table and only then let go of
-the old one.
+and the table keeps its earlier rows.  Replacements write the new rows elsewhere
+and only then let go of the old ones.
 """
 
 from __future__ import annotations
@@ -108,6 +107,10 @@ class ControlStore:
     def _replace_raw(self, df: DataFrame, table: str) -> None:
         self._table(table).replace(df)
 
+    def journal_folder(self) -> str:
+        """Where load runs keep the journals of their outcomes."""
+        return f"{self.root}/load_journal"
+
     # -- operations shared by every store -----------------------------------
 
     def create(self, reset: bool = False) -> None:
@@ -170,11 +173,12 @@ class ControlStore:
 class CatalogStore(ControlStore):
     """The control tables as Parquet tables of a catalog database.
 
-    ``create`` runs ``CREATE DATABASE/TABLE IF NOT EXISTS ... USING parquet``
-    (``reset`` drops and recreates them); appends go through ``insertInto``
-    after the rows are aligned by name, because ``insertInto`` matches by
-    position; replacements go through a work table that the call creates and
-    drops itself.  Built targets are catalog tables named by the target.
+    ``create`` runs ``CREATE DATABASE/TABLE IF NOT EXISTS ... USING parquet``;
+    appends go through ``insertInto`` after the rows are aligned by name, because
+    ``insertInto`` matches by position.  A replacement, also that of ``reset``,
+    writes a new folder and then points the table to it, so a stop at any moment
+    leaves the old rows or the new ones.  The old folder stays for queries that
+    have begun.  Built targets are catalog tables named by the target.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -193,14 +197,22 @@ class CatalogStore(ControlStore):
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{_safe(table)}")
 
+    def _folder(self) -> str:
+        self._ensure_database()
+        return self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+
+    def journal_folder(self) -> str:
+        return f"{self._folder()}/load_journal"
+
     def _create_empty(self, table: str, schema: T.StructType) -> None:
+        if self.exists(table):
+            self._replace_raw(self.spark.createDataFrame([], schema), table)
+            return
         self._ensure_database()
         cols = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}"
             for f in schema.fields
         )
-        if self.exists(table):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.path(table)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.path(table)} ({cols}) USING parquet")
 
     def _read_raw(self, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -217,18 +229,15 @@ class CatalogStore(ControlStore):
             df.write.format("parquet").saveAsTable(self.path(table))
 
     def _replace_raw(self, df: DataFrame, table: str) -> None:
-        self._ensure_database()
-        work = f"`{self.database}`.`_stage_{uuid.uuid4().hex}`"
-        df.write.format("parquet").saveAsTable(work)
-        staged = self.spark.table(work)
+        folder = f"{self._folder()}/{_safe(table)}-{uuid.uuid4().hex}"
         if self.exists(table):
             target = self.spark.table(self.path(table)).schema
-            staged.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.insertInto(
-                self.path(table), overwrite=True
-            )
+            df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.parquet(folder)
+            self.spark.sql(f"ALTER TABLE {self.path(table)} SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(self.path(table))
         else:
-            staged.write.format("parquet").saveAsTable(self.path(table))
-        self.spark.sql(f"DROP TABLE IF EXISTS {work}")
+            df.write.parquet(folder)
+            self.spark.sql(f"CREATE TABLE {self.path(table)} USING parquet LOCATION '{folder}'")
 
 
 def _safe(table: str) -> str:

@@ -1,42 +1,46 @@
-"""Tables that are replaced without ever being incomplete.
+"""Tables that are changed without ever being incomplete.
 
-A table is a folder of numbered versions.  A replacement writes the next one in
-full before anything is removed, and readers take the newest version whose
-write was committed.  A job that stops half-way therefore leaves the rows as
-they were.
+A table is a folder of numbered versions.  A replacement writes the next version
+in full before anything is removed, and an append writes a part of its own beside
+the newest version.  Readers take the newest version and those of its parts whose
+write was committed.  A job that stops at any moment, also while it commits,
+therefore leaves the rows as they were.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from loadgate.sources.folders import Folder
+
 _PREFIX = "version="
+_APPENDED = "appended-"
+
+#: Appended parts that a version has at most before they are merged into the next.
+PARTS = 64
 
 
 class VersionedTable:
+    """A table for one writer at a time and any number of readers."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._folder = Folder(spark, path)
 
-    def _child(self, *names: str):
-        path = self._folder
-        for name in names:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(path, name)
-        return path
+    def _committed(self, prefix: str) -> list[str]:
+        names = [n for n in self._folder.names() if n.startswith(prefix)]
+        return [n for n in names if self._folder.exists(n, "_SUCCESS")]
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first; none if the table does not exist."""
-        if not self._files.exists(self._folder):
-            return []
-        names = [s.getPath().getName() for s in self._files.listStatus(self._folder)]
-        found = [n for n in names if n.startswith(_PREFIX) and self._files.exists(self._child(n, "_SUCCESS"))]
-        return sorted(int(n.removeprefix(_PREFIX)) for n in found)
+        return sorted(int(n.removeprefix(_PREFIX)) for n in self._committed(_PREFIX))
 
-    def _at(self, version: int) -> str:
-        return self._child(f"{_PREFIX}{version}").toString()
+    def _parts(self, version: int) -> list[str]:
+        return sorted(self._committed(f"{_APPENDED}{version}-"))
 
     def read(self, schema: T.StructType | None = None, before: int | None = None) -> DataFrame | None:
         """The newest version, or the newest ``before`` a number; None without one."""
@@ -44,7 +48,8 @@ class VersionedTable:
         if not found:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._at(found[-1]))
+        folders = [f"{_PREFIX}{found[-1]}", *self._parts(found[-1])]
+        return reader.parquet(*map(self._folder.at, folders))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write ``rows``, which may be read from this table, as a new version.
@@ -55,11 +60,24 @@ class VersionedTable:
         """
         found = self.versions()
         new = version if version is not None else (found[-1] + 1 if found else 0)
-        rows.write.mode("overwrite").parquet(self._at(new))
+        rows.write.mode("overwrite").parquet(self._folder.at(f"{_PREFIX}{new}"))
         for old in [v for v in found if v < new][:-1]:
-            self._files.delete(self._child(f"{_PREFIX}{old}"), True)
+            for part in self._parts(old):
+                self._folder.remove(part)
+            self._folder.remove(f"{_PREFIX}{old}")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the newest version; a failed job adds none."""
+        """Add rows to the newest version, all of them or, if the job fails, none.
+
+        Every so many appends the parts are first merged into a new version, so
+        small files do not pile up.
+        """
         found = self.versions()
-        rows.write.mode("append").parquet(self._at(found[-1] if found else 0))
+        if not found:
+            self.replace(rows)
+            return
+        newest = found[-1]
+        if len(self._parts(newest)) >= PARTS:
+            self.replace(self.read())
+            newest += 1
+        rows.write.parquet(self._folder.at(f"{_APPENDED}{newest}-{uuid.uuid4().hex}"))
