@@ -284,13 +284,20 @@ def refresh_interval_hours(freq: Column) -> Column:
 
 def refresh_overdue_targets(config: DataFrame, audit: DataFrame, as_of) -> DataFrame:
     """Targets whose last successful load is older than their refresh
-    frequency allows at ``as_of``."""
+    frequency allows at ``as_of``.
+
+    Of a target's config rows the one with the smallest logic counts, and among
+    rows with the same logic the one that asks for the most frequent refresh.
+    """
     at = F.lit(as_of).cast("timestamp")
-    chosen = config.groupBy("target_name").agg(
-        F.min(F.struct("logic_type", "logic", "refresh_frequency")).alias("_c")
-    ).select("target_name", F.col("_c.refresh_frequency").alias("refresh_frequency"))
-    chosen = chosen.withColumn("_interval", refresh_interval_hours(F.col("refresh_frequency")))
-    chosen = chosen.where(F.col("_interval").isNotNull())
+    interval = refresh_interval_hours(F.col("refresh_frequency")).alias("interval")
+    # Null sorts first, so whether there is an interval is compared before it.
+    order = F.struct("logic_type", "logic", interval.isNull().alias("none"), interval, "refresh_frequency")
+    chosen = (
+        config.groupBy("target_name").agg(F.min(order).alias("_c"))
+        .select("target_name", "_c.refresh_frequency", F.col("_c.interval").alias("_interval"))
+        .where(F.col("_interval").isNotNull())
+    )
     last = last_completed_end(audit, "target_name")
     joined = chosen.join(last, "target_name", "left")
     age = _hours(micros(at) - micros("last_completed_end"))

@@ -237,16 +237,15 @@ def refresh_overdue_targets(spark: SparkSession, tables_dir: str, as_of=None) ->
 
 
 REFRESH_OVERDUE_TARGETS_SQL = r"""
-WITH chosen AS (
-  SELECT target_name, refresh_frequency FROM (
-    SELECT target_name, refresh_frequency, row_number() OVER (PARTITION BY target_name
-      ORDER BY logic_type, logic, refresh_frequency ASC NULLS FIRST) AS rn
-    FROM target_config) WHERE rn = 1),
-iv AS (
+WITH allowed AS (
   SELECT *, CASE lower(regexp_replace(refresh_frequency, '^\s+|\s+$', '', 'g'))
     WHEN 'daily' THEN 24.0 WHEN 'hourly' THEN 1.0 WHEN 'weekly' THEN 168.0
     WHEN '15 minutes' THEN 0.25 END::DOUBLE AS h
-  FROM chosen),
+  FROM target_config),
+iv AS (
+  SELECT target_name, refresh_frequency, h FROM allowed
+  QUALIFY row_number() OVER (PARTITION BY target_name
+    ORDER BY logic_type, logic, h ASC NULLS LAST, refresh_frequency) = 1),
 l AS (SELECT table_name, max(end_time) FILTER (WHERE load_status = 'Completed') AS last_completed_end
       FROM target_status GROUP BY table_name),
 t AS (SELECT max(start_time) AS at FROM target_status)
