@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from loadgate.llm.common import give_back_memory
 from loadgate.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -180,6 +181,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], ids, decode_ids(ids, vocabulary)], ["doc_id", "token_ids", "decoded"]
                 )
+            give_back_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

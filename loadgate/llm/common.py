@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,12 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def give_back_memory() -> None:
+    """Return what Arrow has freed to the system.  A worker lives as long as its
+    executor, so what it keeps is missing in every later stage."""
+    pa.default_memory_pool().release_unused()
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Add ``row_id``, which tells even equal rows apart, and store the rows, as
     the numbers would change if they were computed again."""

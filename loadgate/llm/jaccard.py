@@ -11,6 +11,8 @@ connect are then compared exactly.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ SIGNATURE = 64
 SLACK = 0.2
 #: Nodes of up to this many sets are compared by brute force.
 SMALL = 64
-#: Levels of the recursion that the number of runs allows for.
+#: Levels of the recursion that the first runs allow for; more runs follow where
+#: it goes deeper.
 LEVELS = 3
 #: Chance that a node samples two coordinates rather than one: so a similar pair
 #: has on average one common child and is not lost on the way down.
@@ -41,11 +44,11 @@ SECOND = 1 / SIMILARITY - 1
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def runs_needed(recall: float = TARGET_RECALL) -> int:
+def runs_needed(recall: float = TARGET_RECALL, levels: int = LEVELS) -> int:
     """Runs after which a pair of just the asked similarity is found with the
     target chance, even if it has to survive all levels."""
     once = (1 - SECOND) * SIMILARITY + SECOND * (1 - (1 - SIMILARITY) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - once**LEVELS))
+    return math.ceil(math.log(1 - recall) / math.log(1 - once**levels))
 
 
 class WordHashes(dict):
@@ -155,14 +158,23 @@ def _brute_force(batches):
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
 
-def candidate_pairs(sets: DataFrame, runs: int) -> DataFrame:
+def candidate_pairs(sets: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
     """Pairs (a, b) that connect all similar ``sets`` (item, signature), each
-    found with the chance that ``runs`` gives."""
-    spark = sets.sparkSession
-    pairs = spark.createDataFrame([], "a long, b long")
-    roots = F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("root")
+    found with the chance ``recall`` at least."""
+    found, done, levels = [], 0, LEVELS
+    while (needed := runs_needed(recall, levels)) > done:
+        pairs, depth = _run(sets, done + 1, needed)
+        found.append(pairs)
+        done, levels = needed, max(levels, depth)
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _run(sets: DataFrame, first: int, last: int) -> tuple[DataFrame, int]:
+    """The pairs of the runs ``first`` to ``last``, and how deep they went."""
+    pairs = sets.sparkSession.createDataFrame([], "a long, b long")
+    roots = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("root")
     nodes = sets.select("item", "signature", roots).withColumn("node", F.xxhash64("root")).drop("root")
-    while True:
+    for depth in count(1):
         split = nodes.select("item", F.explode(_children(F.col("node"), "signature")).alias("node"))
         # Most sets meet no other: only ids travel until that is known.
         split = stored(split)
@@ -172,12 +184,13 @@ def candidate_pairs(sets: DataFrame, runs: int) -> DataFrame:
         pairs = pairs.unionByName(small.select("members").mapInArrow(_brute_force, "a long, b long"))
         large = met.where(F.col("size") > SMALL)
         if large.isEmpty():
-            return pairs.distinct()
+            return pairs, depth
         # In a large node, sets similar to its leader pair with it and need not go
-        # on: whatever is similar to them is close enough to the leader to pair too.
+        # on.  Whatever is similar to them is near enough to the leader to pair with
+        # it too, as that takes only what two steps of similarity leave in common.
         leaders = large.where("item = leader").select("node", F.col("signature").alias("led")).dropDuplicates(["node"])
         compared = stored(large.join(leaders, "node").withColumn("agreement", _agreement("signature", "led")))
-        near = compared.where((F.col("agreement") >= SIMILARITY - SLACK) & (F.col("item") != F.col("leader")))
+        near = compared.where((F.col("agreement") >= 2 * SIMILARITY - 1 - SLACK) & (F.col("item") != F.col("leader")))
         pairs = pairs.unionByName(near.select(F.col("item").alias("a"), F.col("leader").alias("b")))
         nodes = compared.where(F.col("agreement") < SIMILARITY).select("item", "signature", "node")
 
@@ -203,7 +216,7 @@ def link_documents(docs: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
         chosen = texts.join(items, "item").withColumn("payload", shingle_sets(F.col("text"))).drop("text")
         return chosen.dropDuplicates(["item"])  # repeated rows
 
-    pairs = candidate_pairs(classes.select("item", "signature"), runs_needed(recall))
+    pairs = candidate_pairs(classes.select("item", "signature"), recall)
     found = exact_links(pairs, classes.select("item", "copies"), payloads, similar_sets)
     linked = classes.join(found, "item", "left").select(
         "digest",

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import stored
+from loadgate.llm.common import give_back_memory, stored
 from loadgate.sources.tables import read_table
 
 LENGTHS = (4, 5, 6)
@@ -36,7 +36,7 @@ FEATURES = 384
 FOLDS = 5
 
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def packed_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,6 +112,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [pa.array(gram[other_gram].astype("i8")), pa.array(n_toxic), pa.array(np.bincount(place) - n_toxic)],
                 ["gram", "n_toxic", "n_other"],
             )
+        give_back_memory()
 
 
 def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int):
@@ -181,7 +182,9 @@ def scored(text: Column, classifier: Classifier) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(classifier.scores(texts))
+        scores = pa.array(classifier.scores(texts))
+        give_back_memory()
+        return scores
 
     return score(text)
 
