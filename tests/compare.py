@@ -15,6 +15,7 @@ TABLES = [
     "target_status",
     "load_requests",
     "raw_rows",
+    "run_events",
 ]
 
 
@@ -25,6 +26,8 @@ def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         path = f"{tables_dir}/{t}.parquet"
         if os.path.isdir(path):
             path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue  # a query that needs it fails by name
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
