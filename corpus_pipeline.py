@@ -16,18 +16,29 @@ from loadgate.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+#: Rows that go to a Python worker at once.  Texts are long, and both sides hold a
+#: whole batch in memory.
+ROWS_AT_ONCE = 1000
+
+
+def texts_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents' own columns, to be sent to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    return docs.select(COLUMNS)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out the documents that the classifier, trained on these documents'
     labels, finds toxic."""
+    docs = texts_of(spark, docs)
     classifier = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
-    return docs.select(COLUMNS).where(toxicity.scored(F.col("text"), classifier) < 0.5)
+    return docs.where(toxicity.scored(F.col("text"), classifier) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group that similar word shingles connect, repeated
     rows included: one with the smallest doc_id.  Rows without an id stay."""
-    rows = numbered(docs.select(COLUMNS))
+    rows = numbered(texts_of(spark, docs))
     # Ids may repeat, even with different texts, so rows are linked by number.
     named = rows.where("doc_id is not null")
     links = jaccard.link_documents(named.select(F.col("row_id").alias("doc_id"), "text"))
@@ -41,19 +52,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts by their kind."""
     text = secret_scan.redacted(F.col("text"), secret_scan.secret_spans(F.col("text")))
-    return docs.select(COLUMNS).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return texts_of(spark, docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take of each source the words that its weight asks for; a document's text
     then holds what is taken of it, repeats included."""
-    taken = mixing.mixed_texts(docs, "lang", "source")
+    taken = mixing.mixed_texts(texts_of(spark, docs), "lang", "source")
     return taken.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token counts and digests of the final texts."""
-    return bpe.token_digests(docs)
+    return bpe.token_digests(texts_of(spark, docs))
 
 
 STAGES = [
