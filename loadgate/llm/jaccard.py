@@ -36,7 +36,7 @@ SLACK = 0.2
 SMALL = 64
 #: Levels of the recursion that the first runs allow for; more runs follow where
 #: it goes deeper.
-LEVELS = 3
+LEVELS = 8
 #: Chance that a node samples two coordinates rather than one: so a similar pair
 #: has on average one common child and is not lost on the way down.
 SECOND = 1 / SIMILARITY - 1
@@ -46,9 +46,16 @@ _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, SIGNATURE, np.uint64)
 
 def runs_needed(recall: float = TARGET_RECALL, levels: int = LEVELS) -> int:
     """Runs after which a pair of just the asked similarity is found with the
-    target chance, even if it has to survive all levels."""
-    once = (1 - SECOND) * SIMILARITY + SECOND * (1 - (1 - SIMILARITY) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - once**levels))
+    target chance, even if it has to survive all levels.
+
+    The nodes that hold both sets of a pair form a branching process; ``lost`` is the
+    chance that it has died out.
+    """
+    lost = 0.0
+    for _ in range(levels):
+        child = 1 - SIMILARITY * (1 - lost)  # a child node that leads nowhere
+        lost = (1 - SECOND) * child + SECOND * child**2
+    return math.ceil(math.log(1 - recall) / math.log(lost))
 
 
 class WordHashes(dict):
