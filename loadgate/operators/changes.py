@@ -79,3 +79,22 @@ def loads_with_rows(status: DataFrame, raw: DataFrame) -> DataFrame:
     return loads.join(brought, ["source_name", "start_time"], "left").select(
         "source_name", "start_time", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "last_change"
     )
+
+
+def newest_changes(rows: DataFrame) -> DataFrame:
+    """Each record's last change: the latest, and of one instant the one landed last."""
+    last = F.max_by(F.struct(*RAW_COLUMNS), F.struct("changed_at", "row_id")).alias("_last")
+    return rows.where(has_place()).groupBy(*RECORD).agg(last).select("_last.*")
+
+
+def totals_by_category(newest: DataFrame, sign: int = 1) -> DataFrame:
+    """Records that exist, by raw table and category, and the sum of their amounts,
+    given each record's newest change."""
+    return (
+        newest.where(~is_exactly("change_type", "delete"))
+        .groupBy("source_name", "category")
+        .agg(
+            (F.count("*") * sign).alias("n_records"),
+            (F.coalesce(F.sum("amount_cents"), F.lit(0)) * sign).alias("total_cents"),
+        )
+    )
