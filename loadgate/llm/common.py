@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
 import pyarrow as pa
@@ -26,9 +27,12 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def give_back_memory() -> None:
-    """Return what Arrow has freed to the system.  A worker lives as long as its
-    executor, so what it keeps is missing in every later stage."""
+    """Return freed memory to the system.  A worker lives as long as its executor,
+    so what it keeps is missing in every later stage."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
 
 
 def numbered(rows: DataFrame) -> DataFrame:
