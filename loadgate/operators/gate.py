@@ -90,6 +90,7 @@ def readiness(
     label: str = COMPLETED,
     strict: bool = False,
     latest_only: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Readiness of every registered target.
 
@@ -103,6 +104,9 @@ def readiness(
 
     ``latest_only``: each source is judged on its newest status row only, so
     an old failure no longer blocks and a new one does.
+
+    ``counts``, if given, are the ``source_outcome_counts`` of ``status`` for
+    ``label``, which then need not be counted again.
     """
     edges = _listed_edges(deps)
     if latest_only:
@@ -113,7 +117,7 @@ def readiness(
         )
         per_source = newest
     else:
-        per_source = source_outcome_counts(status, label)
+        per_source = source_outcome_counts(status, label) if counts is None else counts
     how = "left" if strict else "inner"
     joined = edges.join(per_source, "source_name", how)
     counts = joined.groupBy("target_name").agg(

@@ -88,6 +88,10 @@ class ControlStore:
     def _table(self, table: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(table))
 
+    def versioned(self, table: str) -> VersionedTable | None:
+        """The table's folder of versions, where the store has one."""
+        return self._table(table)
+
     def exists(self, table: str) -> bool:
         """Whether the table has a complete version."""
         return bool(self._table(table).versions())
@@ -204,6 +208,9 @@ class CatalogStore(ControlStore):
     def journal_folder(self) -> str:
         return f"{self._folder()}/load_journal"
 
+    def versioned(self, table: str) -> None:
+        return None
+
     def _create_empty(self, table: str, schema: T.StructType) -> None:
         if self.exists(table):
             self._replace_raw(self.spark.createDataFrame([], schema), table)

@@ -39,6 +39,16 @@ class VersionedTable:
         """Committed versions, oldest first; none if the table does not exist."""
         return sorted(int(n.removeprefix(_PREFIX)) for n in self._committed(_PREFIX))
 
+    def parts(self) -> list[str]:
+        """Names of the folders that hold the newest version's rows.  Rows never
+        change in a folder, so one that was read needs no second look."""
+        found = self.versions()
+        return [f"{_PREFIX}{found[-1]}", *self._parts(found[-1])] if found else []
+
+    def read_parts(self, parts: list[str], schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*map(self._folder.at, parts))
+
     def _parts(self, version: int) -> list[str]:
         return sorted(self._committed(f"{_APPENDED}{version}-"))
 
@@ -47,9 +57,7 @@ class VersionedTable:
         found = [v for v in self.versions() if before is None or v < before]
         if not found:
             return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        folders = [f"{_PREFIX}{found[-1]}", *self._parts(found[-1])]
-        return reader.parquet(*map(self._folder.at, folders))
+        return self.read_parts([f"{_PREFIX}{found[-1]}", *self._parts(found[-1])], schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Write ``rows``, which may be read from this table, as a new version.
