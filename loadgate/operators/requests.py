@@ -12,19 +12,24 @@ from loadgate.schemas import COMPLETED
 
 def requests_per_run(requests: DataFrame, deps: DataFrame) -> DataFrame:
     """Per job run: requests, distinct and repeated targets, unknown targets,
-    and when the run's requests were made."""
+    and the span of request times."""
     registered = deps.select("target_name").distinct().withColumn("_known", F.lit(True))
-    joined = requests.join(registered, "target_name", "left")
-    return joined.groupBy("run_id").agg(
+    flagged = requests.join(registered, "target_name", "left")
+    agg = flagged.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.countDistinct("target_name").alias("n_targets"),
-        (F.count(F.lit(1)) - F.countDistinct("target_name")).alias("n_repeated"),
-        F.countDistinct(F.when(F.col("_known").isNull(), F.col("target_name"))).alias("n_unknown"),
-        F.min("requested_at").alias("first_requested_at"),
-        (
-            (F.unix_micros(F.max("requested_at")) - F.unix_micros(F.min("requested_at")))
-            / F.lit(1_000_000.0)
-        ).alias("span_s"),
+        F.countDistinct("target_name").alias("n_distinct_targets"),
+        F.count_if(F.col("_known").isNull()).alias("n_unregistered"),
+        F.min("requested_at").alias("first_request"),
+        F.max("requested_at").alias("last_request"),
+    )
+    return agg.select(
+        "run_id",
+        "n_requests",
+        "n_distinct_targets",
+        (F.col("n_requests") - F.col("n_distinct_targets")).alias("n_repeated"),
+        "n_unregistered",
+        "first_request",
+        "last_request",
     )
 
 
