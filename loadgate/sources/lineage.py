@@ -9,6 +9,8 @@ back to a machine-local folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -31,3 +33,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     reads it back with a fresh, short plan."""
     ensure_checkpoint_dir(df)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but as a Parquet table.
+
+    A checkpoint keeps the size estimate of its plan, and estimates of joins
+    multiply: after some rounds of joins over earlier rounds they are
+    astronomic.  A written table has its true size.
+    """
+    ensure_checkpoint_dir(df)
+    spark = df.sparkSession
+    path = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
