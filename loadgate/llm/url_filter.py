@@ -1,7 +1,7 @@
 """Judge web pages by URL rules and by their hosts' place in the link graph.
 
-Hosts of pages that a rule allows are trusted, hosts of pages that a rule
-blocks are not.  Trust flows along links, since good hosts link to good hosts;
+Hosts are trusted where rules allow most of their pages, and distrusted where
+rules block most of them; a few blocked pages say nothing about a large host.  Trust flows along links, since good hosts link to good hosts;
 distrust flows against them, since hosts that link to bad ones are suspect.
 Both are personalised PageRanks over the same host edges.  A page without a
 rule gets the verdict of its host: block if the host's distrust outweighs its
@@ -28,8 +28,10 @@ RULES = (
 DAMPING = 0.85
 #: The ranks, which sum to one, stop when a round moves less than this.
 TOLERANCE = 0.001
-#: The share of distrust in a host's rank from which its pages are blocked.
+#: The share of distrust in a host's rank beyond which its pages are blocked.
 THRESHOLD = 0.5
+#: The share of a host's pages beyond which their verdict makes it a seed.
+SEED_SHARE = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -65,6 +67,18 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
+def seed_hosts(pages: DataFrame) -> DataFrame:
+    """The hosts that start with trust or distrust, as ``host_ranks`` takes them:
+    those with the same verdict by rules on most of their pages."""
+    judged = pages.groupBy("host").agg(
+        F.count("*").alias("n_pages"),
+        F.count_if(F.col("verdict") == "allow").alias("trust"),
+        F.count_if(F.col("verdict") == "block").alias("distrust"),
+    )
+    weighed = judged.unpivot(["host", "n_pages"], ["trust", "distrust"], "flow", "weight")
+    return weighed.where(F.col("weight") > SEED_SHARE * F.col("n_pages")).select("flow", "host", "weight")
+
+
 def host_ranks(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Personalised PageRanks: ``flow`` (trust or distrust), host and rank.
 
@@ -101,13 +115,11 @@ def judge(pages: DataFrame, rules=RULES) -> DataFrame:
     a page is allowed.  Other columns are ignored, repeated rows judged alike."""
     ruled = with_rules(pages.select("page_id", "url", "html"), rules)
     narrow = stored(ruled.drop("url", "html"))
-    flow = F.when(F.col("verdict") == "allow", "trust").otherwise("distrust")
-    seeds = narrow.where("verdict is not null").groupBy(flow.alias("flow"), "host").agg(F.count("*").alias("weight"))
 
     def part(name: str):
         return F.sum(F.when(F.col("flow") == name, F.col("rank")).otherwise(0.0)).alias(name)
 
-    hosts = host_ranks(seeds, host_edges(ruled)).groupBy("host").agg(part("trust"), part("distrust"))
+    hosts = host_ranks(seed_hosts(narrow), host_edges(ruled)).groupBy("host").agg(part("trust"), part("distrust"))
     suspect = F.col("distrust") > THRESHOLD * (F.col("trust") + F.col("distrust"))
     return (
         narrow.join(hosts, "host", "left")
