@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import numbered, running_total
+from loadgate.llm.common import give_back_memory, numbered, running_total
 from loadgate.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -192,9 +192,9 @@ def excerpts(text: Column, pieces: Column) -> Column:
     @F.arrow_udf("string")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         results = []
-        for text, found in zip(texts.to_pylist(), lists.to_pylist()):
-            runs: list[list[int]] = []
-            for piece in sorted(found, key=lambda p: (p["turn"], p["first_word"])):
+        for text, found in zip(texts, lists):  # one text at a time, not a copy of all
+            text, runs = text.as_py(), []
+            for piece in sorted(found.as_py(), key=lambda p: (p["turn"], p["first_word"])):
                 turn, first, end = piece["turn"], piece["first_word"], piece["first_word"] + piece["n_words"]
                 if runs and runs[-1][0] == turn and runs[-1][2] == first:
                     runs[-1][2] = end
@@ -207,7 +207,10 @@ def excerpts(text: Column, pieces: Column) -> Column:
                     for _, first, end in runs
                 )
             )
-        return pa.array(results, pa.string())
+        excerpt = pa.array(results, pa.string())
+        results.clear()
+        give_back_memory()
+        return excerpt
 
     return cut(text, pieces)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.llm.automaton import Automaton, backwards, parse
+from loadgate.llm.common import give_back_memory
 from loadgate.sources.tables import read_table
 
 #: Bytes that are read at once before looking whether any rule matched.
@@ -143,14 +144,17 @@ def redacted(text: Column, spans: Column) -> Column:
     @F.arrow_udf("string")
     def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
         results = []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-            parts, at = [], 0
-            for span in found or ():
+        for text, found in zip(texts, spans):  # one text at a time, not a copy of all
+            text, parts, at = text.as_py(), [], 0
+            for span in found.as_py() or ():
                 if span["start"] >= at:
                     parts += [text[at : span["start"]], f"[{span['kind']}]"]
                 at = max(at, span["end"])
             results.append(text if not parts else "".join(parts) + text[at:])
-        return pa.array(results, pa.string())
+        clean = pa.array(results, pa.string())
+        results.clear()
+        give_back_memory()
+        return clean
 
     return redact(text, spans)
 
