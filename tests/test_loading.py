@@ -1,6 +1,7 @@
 """Writers and the gated load run on a small control store."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,3 +190,20 @@ def test_catalog_store_refuses_null_keys(spark, scratch):
     with pytest.raises(GuardError):
         store.replace(bad, "target_status")
     assert [r["table_name"] for r in store.read("target_status").collect()] == ["s1"]
+
+
+def test_small_loads_keep_all_cores_busy(spark, scratch):
+    n = 2 * spark.sparkContext.defaultParallelism
+    config = [(f"t{i}", "b1", "Notebook", "/jobs/meet", "daily") for i in range(n)]
+    deps, status, cfg = frames(spark, config=config, deps=[(f"t{i}", '["b1"]') for i in range(n)])
+    store = ControlStore(spark, scratch)
+    store.create()
+    loading.register_control_rows(store, {"source_status": status, "target_dependencies": deps, "target_config": cfg})
+    meeting = threading.Barrier(n, timeout=60)
+
+    def meet(sp):
+        meeting.wait()
+        return sp.range(1)
+
+    out = loading.load_targets(spark, store, {"/jobs/meet": meet}, raise_on_failure=False)
+    assert out.where("load_status = 'Completed'").count() == n
