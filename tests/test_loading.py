@@ -207,3 +207,35 @@ def test_small_loads_keep_all_cores_busy(spark, scratch):
 
     out = loading.load_targets(spark, store, {"/jobs/meet": meet}, raise_on_failure=False)
     assert out.where("load_status = 'Completed'").count() == n
+
+
+def test_shared_code_builds_its_targets_in_one_job(spark, scratch):
+    names = ["empty", "t1", "t2", "t3/x"]
+    config = [(n, "b1", "Notebook", f"/jobs/{n}", "daily") for n in names]
+    deps, status, cfg = frames(spark, config=config, deps=[(n, '["b1"]') for n in names])
+    store = ControlStore(spark, scratch)
+    store.create()
+    loading.register_control_rows(store, {"source_status": status, "target_dependencies": deps, "target_config": cfg})
+    built = []
+
+    def code(broken):
+        def build(sp, due):
+            built.append(sorted(r[0] for r in due.collect()))
+            fails = F.col("target_name") == F.lit(broken)
+            size = F.when(fails, F.raise_error(F.lit("no data")).cast("int")).otherwise(F.length("target_name"))
+            return due.where("target_name <> 'empty'").select("target_name", size.alias("n"))
+
+        return loading.SharedCode(build)
+
+    def run(shared):
+        log = loading.load_targets(spark, store, lambda path, target: shared, raise_on_failure=False)
+        return {r["table_name"]: (r["load_status"], r["error_message"]) for r in log.collect()}
+
+    assert run(code(None)) == {n: ("Completed", None) for n in names}
+    assert built == [names]
+    assert {n: [r["n"] for r in store.read_target(n).collect()] for n in names} == {"empty": [], "t1": [2], "t2": [2], "t3/x": [4]}
+
+    got = run(code("t2"))
+    assert got.pop("t2")[0] == "Failed"
+    assert got == {n: ("Completed", None) for n in names if n != "t2"}
+    assert store.read_target("t2").first()["n"] == 2  # the rows from before
