@@ -1,10 +1,14 @@
 """Stored SQL and code build real targets from raw tables, and stops lose nothing."""
 
 import datetime as dt
+import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import functions as F
 
 from loadgate.operators.planning import plan_loads
@@ -193,3 +197,31 @@ def test_catalog_replacement_stopped_at_any_moment(spark, scratch, monkeypatch):
     assert store.read("target_status").count() == 2
     store.create(reset=True)
     assert store.read("target_status").count() == 0
+
+
+def test_failing_statements_are_reported_once(spark, scratch):
+    """The error is in the load log, so Spark does not log it as well."""
+    store, _ = _sql_targets(spark, scratch, {"t1": "SELECT * FROM absent_table", "t2": "SELECT 1"})
+    entries = []
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    handler = logging.Handler()
+    handler.emit = entries.append
+    logger.addHandler(handler)
+    try:
+        log = loading.load_targets(spark, store, raise_on_failure=False)
+        assert entries == []
+        with pytest.raises(AnalysisException):
+            spark.sql("SELECT * FROM absent_table")
+        assert len(entries) == 1
+    finally:
+        logger.removeHandler(handler)
+    errors = {row["table_name"]: row["error_message"] for row in log.collect()}
+    assert "TABLE_OR_VIEW_NOT_FOUND" in errors["t1"] and errors["t2"] is None
+
+
+def test_journal_keeps_outcomes_of_many_threads(spark, scratch):
+    journal = LoadJournal.start(spark, scratch)
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda i: journal.record([(f"t{i}", at, at, None)]), range(100)))
+    assert sorted(r["table_name"] for r in journal.rows().collect()) == sorted(f"t{i}" for i in range(100))
